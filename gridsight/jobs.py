@@ -301,3 +301,249 @@ def run_class_report(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def run_confusion_matrix(spark: SparkSession, raw_root: str) -> DataFrame:
     return metrics.confusion_matrix(label_vs_risk(spark, raw_root))
+
+
+# ------------------------------------------------------------------ models
+
+class RiskModels:
+    """Fits on the chosen fold of the training set, each model fitted once per series.
+
+    Bundles (model plus ordered feature manifest) are saved below the shared
+    folder, one per model.
+    """
+
+    _fitted: dict[tuple[str, str], object] = {}
+
+    def __init__(self, spark: SparkSession, raw_root: str):
+        from gridsight.plans import training as T
+
+        self.T = T
+        self.spark = spark
+        self.raw_root = raw_root
+        self.series = RiskSeries(spark, raw_root)
+        self.training = self.series.training()
+        self.folds, self.choice, self.fold = chosen_fold(self.training)
+        self.train, self.test = T.split(self.training, self.folds, self.fold)
+
+    def bundle_path(self, name: str) -> str:
+        return f"{self.series.marts.warehouse.root}/models/{name}"
+
+    def model(self, name: str):
+        key = (self.raw_root, name)
+        if key not in RiskModels._fitted:
+            T = self.T
+            fit = {"forest": T.fit_forest, "boosted": T.fit_boosted, "logistic": T.fit_logistic}[name]
+            model = fit(self.train)
+            T.save_bundle(self.spark, model, features.FEATURES, self.bundle_path(name))
+            RiskModels._fitted[key] = model
+        return RiskModels._fitted[key]
+
+    def scored_test(self, name: str) -> DataFrame:
+        return self.T.test_output(self.T.score_rows(self.model(name), self.test, softmax_raw=name == "boosted"))
+
+    def background(self) -> DataFrame:
+        from gridsight.plans.explain import seeded_sample
+
+        return seeded_sample(self.train, "time_index", 500)
+
+
+def run_fit_forest(spark: SparkSession, raw_root: str) -> DataFrame:
+    return RiskModels(spark, raw_root).scored_test("forest")
+
+
+def run_fit_boosted(spark: SparkSession, raw_root: str) -> DataFrame:
+    return RiskModels(spark, raw_root).scored_test("boosted")
+
+
+def run_fit_logistic(spark: SparkSession, raw_root: str) -> DataFrame:
+    m = RiskModels(spark, raw_root)
+    out = m.scored_test("logistic")
+    converged = m.T.logistic_converged(m.model("logistic"))
+    spark.sparkContext.setJobDescription(f"logistic solver converged: {converged}")
+    return out
+
+
+def run_cross_validate_forest(spark: SparkSession, raw_root: str) -> DataFrame:
+    from gridsight.plans import training as T
+
+    training = RiskSeries(spark, raw_root).training()
+    return T.cross_validate_forest(spark, training, validation.time_folds(training))
+
+
+def tuned_forest(spark: SparkSession, raw_root: str):
+    """Grid results, the tuned model and its holdout kappa and accuracy change against the default forest."""
+    m = RiskModels(spark, raw_root)
+    T = m.T
+    inner = validation.fitted_time_folds(m.train)
+    reindexed = validation.reindex(m.train)
+    grid, best = T.tune_forest(spark, reindexed, inner)
+    tuned = T.fit_forest(m.train, best)
+    T.save_bundle(spark, tuned, features.FEATURES, m.bundle_path("forest_tuned"))
+    q_new, a_new = T.agreement_of(T.score_rows(tuned, m.test))
+    q_old, a_old = T.agreement_of(T.score_rows(m.model("forest"), m.test))
+    change = {"qwk": (q_new or 0.0) - (q_old or 0.0), "accuracy": (a_new or 0.0) - (a_old or 0.0)}
+    return grid, tuned, change
+
+
+def run_tune_forest(spark: SparkSession, raw_root: str) -> DataFrame:
+    grid, _, _ = tuned_forest(spark, raw_root)
+    return grid
+
+
+def run_explain_tree_shap(spark: SparkSession, raw_root: str) -> DataFrame:
+    from gridsight.plans.explain import tree_attributions
+
+    m = RiskModels(spark, raw_root)
+    return tree_attributions(spark, m.model("forest"), m.test, "time_index", features.FEATURES, m.background())
+
+
+def run_explain_permutation(spark: SparkSession, raw_root: str) -> DataFrame:
+    from gridsight.plans.explain import permutation_attributions
+
+    m = RiskModels(spark, raw_root)
+    model = m.model("boosted")
+    return permutation_attributions(
+        model, m.test, "time_index", m.background(), len(features.FEATURES), features.FEATURES,
+        probability=lambda scored: m.T.probabilities(scored, softmax_raw=True),
+    )
+
+
+def run_feature_importance(spark: SparkSession, raw_root: str) -> DataFrame:
+    from gridsight.plans.explain import feature_importance
+
+    return feature_importance(run_explain_tree_shap(spark, raw_root), features.FEATURES, cls=2)
+
+
+def run_save_load_bundle(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Save the forest bundle, reload it, and fail unless the reloaded model predicts identically."""
+    m = RiskModels(spark, raw_root)
+    T = m.T
+    model = m.model("forest")
+    path = m.bundle_path("forest")
+    T.save_bundle(spark, model, features.FEATURES, path)
+    reloaded, manifest = T.load_bundle(spark, path)
+    before = T.score_rows(model, m.training).select("time_index", "prediction", *T.PROBABILITY_COLUMNS)
+    after = T.score_rows(reloaded, m.training).select("time_index", "prediction", *T.PROBABILITY_COLUMNS)
+    if before.exceptAll(after).count() or after.exceptAll(before).count():
+        raise AssertionError("the reloaded model predicts differently")
+    return spark.read.schema("position int, feature string").json(f"{path}/manifest").orderBy("position")
+
+
+def scoring_rows(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Feature rows with the cyclical terms, the input of batch scoring."""
+    from gridsight.plans.scoring import with_cyclical
+
+    return with_cyclical(RiskSeries(spark, raw_root).features().drop(features.POS))
+
+
+def forest_bundle(spark: SparkSession, raw_root: str):
+    m = RiskModels(spark, raw_root)
+    m.model("forest")
+    return m.T.load_bundle(spark, m.bundle_path("forest"))
+
+
+def run_score_risk(spark: SparkSession, raw_root: str) -> DataFrame:
+    from gridsight.plans.scoring import score
+
+    model, manifest = forest_bundle(spark, raw_root)
+    return score(model, manifest, scoring_rows(spark, raw_root))
+
+
+def run_recommend_action(spark: SparkSession, raw_root: str) -> DataFrame:
+    from gridsight.plans.scoring import recommend
+
+    return recommend(run_score_risk(spark, raw_root))
+
+
+def run_score_latest_day(spark: SparkSession, raw_root: str) -> DataFrame:
+    from gridsight.plans.scoring import score_latest_day
+
+    model, manifest = forest_bundle(spark, raw_root)
+    return score_latest_day(spark, model, manifest, scoring_rows(spark, raw_root))
+
+
+def run_train_risk_models(spark: SparkSession, raw_root: str) -> DataFrame:
+    """End to end: features, folds, cross-validation, three models, attributions and tuning.
+
+    Cross-validation, grid and attribution results are stored next to the models.
+    """
+    from gridsight.plans import training as T
+    from gridsight.plans.explain import feature_importance, tree_attributions
+
+    m = RiskModels(spark, raw_root)
+    wh = m.series.marts.warehouse
+    wh.write_table(T.cross_validate_forest(spark, m.training, m.folds), "cross_validation")
+    scores = []
+    for label, name in (("RandomForest", "forest"), ("Boosted", "boosted"), ("Logistic", "logistic")):
+        q, a = T.agreement_of(T.score_rows(m.model(name), m.test, softmax_raw=name == "boosted"))
+        scores.append((label, q, a))
+    shap = wh.write_table(
+        tree_attributions(spark, m.model("forest"), m.test, "time_index", features.FEATURES, m.background()),
+        "forest_attributions",
+    )
+    wh.write_table(feature_importance(shap, features.FEATURES, cls=2), "forest_importance")
+    grid, tuned, _ = tuned_forest(spark, raw_root)
+    wh.write_table(grid, "forest_grid")
+    q, a = T.agreement_of(T.score_rows(tuned, m.test))
+    scores.append(("RandomForestTuned", q, a))
+    n_test = m.test.count()
+    order = {name: i for i, name in enumerate(["RandomForest", "Boosted", "Logistic", "RandomForestTuned"])}
+    ranked = sorted(scores, key=lambda s: (-(s[1] if s[1] is not None else float("-inf")), order[s[0]]))
+    rows = [(name, q, a, n_test, i + 1) for i, (name, q, a) in enumerate(ranked)]
+    return spark.createDataFrame(rows, "model string, qwk double, accuracy double, test_rows bigint, rank int")
+
+
+# ------------------------------------------------------------------ streams and scheduled refresh
+
+def _scope(path: str) -> str:
+    """A short stable tag of an input folder, so state built from different inputs never mixes."""
+    import hashlib
+
+    return hashlib.md5(path.encode("utf-8")).hexdigest()[:12]
+
+
+def stream_root(spark: SparkSession, name: str, landing: str) -> str:
+    from gridsight.session import shared_dir
+
+    return f"{shared_dir(spark)}/streams/{name}-{_scope(landing)}"
+
+
+def run_stream_daily_balance(spark: SparkSession, raw_root: str) -> DataFrame:
+    from gridsight.streaming.incremental import stream_daily_balance
+
+    return stream_daily_balance(spark, raw_root, stream_root(spark, "daily_balance", raw_root))
+
+
+def run_stream_daily_thermal(spark: SparkSession, raw_root: str) -> DataFrame:
+    from gridsight.streaming.incremental import stream_daily_thermal
+
+    return stream_daily_thermal(spark, raw_root, stream_root(spark, "daily_thermal", raw_root))
+
+
+def run_ingest_raw_stream(spark: SparkSession, raw_root: str) -> DataFrame:
+    from gridsight.streaming.ingest import ingest_raw
+
+    base = stream_root(spark, "raw", raw_root)
+    return ingest_raw(spark, raw_root, f"{base}/tables", f"{base}/checkpoints")
+
+
+def refresh_and_rebuild(spark: SparkSession, landing: str, base: str) -> DataFrame:
+    """Ingest newly landed files, rebuild every relation in full, then run and store the data rules.
+
+    Each step starts only if the previous one succeeded; the output is the
+    rebuild's row count per relation.
+    """
+    from gridsight.streaming.ingest import ingest_raw
+
+    ingest_raw(spark, landing, f"{base}/tables", f"{base}/checkpoints")
+    # The holiday calendar is reference data, read where it lands rather than ingested.
+    m = GridMarts(spark, f"{base}/tables", Warehouse(spark, f"{base}/warehouse"),
+                  feed_roots={"holiday_calendar": landing})
+    built = m.build_all()
+    built = m.warehouse.write_table(built, "build_report")
+    m.warehouse.write_table(quality.run_rules(spark, staged_for_rules(m)), "quality_results")
+    return built
+
+
+def run_refresh_and_rebuild(spark: SparkSession, raw_root: str) -> DataFrame:
+    return refresh_and_rebuild(spark, raw_root, stream_root(spark, "scheduled", raw_root))

@@ -30,22 +30,32 @@ RELATIONS = STAGING_ORDER + DIMENSION_ORDER + FACT_ORDER
 class GridMarts:
     """Builds staged relations, dimensions and facts on demand, each at most once.
 
-    ``raw_root`` holds the raw feeds (``<name>.parquet``); ``warehouse`` is
+    ``raw_root`` holds the raw feeds (``<name>.parquet``; ``feed_roots`` may
+    point single feeds elsewhere); ``warehouse`` is
     where dimensions and facts are stored. ``region`` is the focus region of
     the capacity, curtailment and risk facts; ``as_of`` fixes the audit
     timestamps (default: build time).
     """
 
-    def __init__(self, spark: SparkSession, raw_root: str, warehouse: Warehouse, region: str = "SE", as_of=None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_root: str,
+        warehouse: Warehouse,
+        region: str = "SE",
+        as_of=None,
+        feed_roots: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.raw_root = raw_root
+        self.feed_roots = feed_roots or {}
         self.warehouse = warehouse
         self.region = region
         self.as_of = as_of
         self._built: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_root, name)
+        return read_raw(self.spark, self.feed_roots.get(name, self.raw_root), name)
 
     def staged(self, name: str) -> DataFrame:
         if name not in self._built:
