@@ -18,7 +18,9 @@ from gridsight.sources.warehouse import Warehouse
 
 
 def marts(spark: SparkSession, raw_root: str, region: str = "SE") -> GridMarts:
-    return GridMarts(spark, raw_root, Warehouse.shared(spark), region)
+    """The relations of one raw folder; tables already stored in this process from the same
+    raw files are reused rather than rebuilt."""
+    return GridMarts(spark, raw_root, Warehouse.shared(spark), region, reuse=True)
 
 
 # ------------------------------------------------------------------ staging
@@ -160,9 +162,22 @@ class RiskSeries:
         self.marts = marts(spark, raw_root, region)
         self._cache: dict[str, DataFrame] = {}
 
+    _shared: dict[tuple, tuple[tuple, DataFrame]] = {}
+
     def _once(self, key, build):
         if key not in self._cache:
-            self._cache[key] = build()
+            stored = ("pooled", "features", "training")
+            if key in stored:
+                skey = (self.marts.warehouse.root, self.raw_root, self.marts.region, key)
+                signature = self.marts.input_signature()
+                hit = RiskSeries._shared.get(skey)
+                if hit is not None and hit[0] == signature:
+                    self._cache[key] = hit[1]
+                else:
+                    self._cache[key] = build()
+                    RiskSeries._shared[skey] = (signature, self._cache[key])
+            else:
+                self._cache[key] = build()
         return self._cache[key]
 
     def holidays(self) -> DataFrame:

@@ -45,10 +45,12 @@ class GridMarts:
         region: str = "SE",
         as_of=None,
         feed_roots: dict[str, str] | None = None,
+        reuse: bool = False,
     ):
         self.spark = spark
         self.raw_root = raw_root
         self.feed_roots = feed_roots or {}
+        self.reuse = reuse
         self.warehouse = warehouse
         self.region = region
         self.as_of = as_of
@@ -63,13 +65,34 @@ class GridMarts:
             self._built[name] = self.warehouse.publish_view(fn(self.raw(feed)), name)
         return self._built[name]
 
+    # Tables stored by earlier builds in this process: key -> (input signature, stored table).
+    _stored: dict[tuple, tuple[tuple, DataFrame]] = {}
+
+    def input_signature(self) -> tuple:
+        """The raw files currently under the feed folders; new landed files change it."""
+        files = []
+        for feed in sorted({f for f, _ in STAGING.values()} | {"holiday_calendar"}):
+            files += self.raw(feed).inputFiles()
+        return tuple(sorted(files))
+
     def relation(self, name: str) -> DataFrame:
-        """A staged view, or a stored dimension or fact (built first if needed)."""
+        """A staged view, or a stored dimension or fact (built first if needed).
+
+        With ``reuse``, a table this process already stored from the same raw
+        files, region and warehouse is read back instead of rebuilt.
+        """
         if name.startswith("stage_"):
             return self.staged(name)
         if name not in self._built:
-            df, order = self._define(name)
-            self._built[name] = self.warehouse.write_table(df, name, sort_by=order)
+            key = (self.warehouse.root, self.raw_root, tuple(sorted(self.feed_roots.items())), self.region, name)
+            signature = self.input_signature() if self.reuse else None
+            cached = GridMarts._stored.get(key)
+            if self.reuse and cached is not None and cached[0] == signature:
+                self._built[name] = cached[1]
+            else:
+                df, order = self._define(name)
+                self._built[name] = self.warehouse.write_table(df, name, sort_by=order)
+                GridMarts._stored[key] = (signature, self._built[name])
         return self._built[name]
 
     def _define(self, name: str):
