@@ -70,10 +70,12 @@ class GridMarts:
 
     def input_signature(self) -> tuple:
         """The raw files currently under the feed folders; new landed files change it."""
-        files = []
-        for feed in sorted({f for f, _ in STAGING.values()} | {"holiday_calendar"}):
-            files += self.raw(feed).inputFiles()
-        return tuple(sorted(files))
+        if getattr(self, "_signature", None) is None:
+            files = []
+            for feed in sorted({f for f, _ in STAGING.values()} | {"holiday_calendar"}):
+                files += self.raw(feed).inputFiles()
+            self._signature = tuple(sorted(files))
+        return self._signature
 
     def relation(self, name: str) -> DataFrame:
         """A staged view, or a stored dimension or fact (built first if needed).
@@ -85,7 +87,7 @@ class GridMarts:
             return self.staged(name)
         if name not in self._built:
             key = (self.warehouse.root, self.raw_root, tuple(sorted(self.feed_roots.items())), self.region, name)
-            signature = self.input_signature() if self.reuse else None
+            signature = self.input_signature()
             cached = GridMarts._stored.get(key)
             if self.reuse and cached is not None and cached[0] == signature:
                 self._built[name] = cached[1]

@@ -58,8 +58,6 @@ SELECT d.data_operacao, d.id_subsistema, d.nome_subsistema, d.id_estado, d.nome_
        CAST(napp AS BIGINT) AS periodos_com_restricao, CAST(n AS BIGINT) AS total_registros_dia,
        'SE' AS regiao_foco
 FROM daily d
-LEFT JOIN (SELECT * FROM reasons WHERE k = 1) r USING (data_operacao, id_subsistema, nome_subsistema, id_estado,
-    nome_estado, nome_usina, ceg, id_ons, ano_dados, mes_dados)
-LEFT JOIN (SELECT * FROM origins WHERE k = 1) o USING (data_operacao, id_subsistema, nome_subsistema, id_estado,
-    nome_estado, nome_usina, ceg, id_ons, ano_dados, mes_dados)
+LEFT JOIN (SELECT * FROM reasons WHERE k = 1) r ON d.data_operacao IS NOT DISTINCT FROM r.data_operacao AND d.id_subsistema IS NOT DISTINCT FROM r.id_subsistema AND d.nome_subsistema IS NOT DISTINCT FROM r.nome_subsistema AND d.id_estado IS NOT DISTINCT FROM r.id_estado AND d.nome_estado IS NOT DISTINCT FROM r.nome_estado AND d.nome_usina IS NOT DISTINCT FROM r.nome_usina AND d.ceg IS NOT DISTINCT FROM r.ceg AND d.id_ons IS NOT DISTINCT FROM r.id_ons AND d.ano_dados IS NOT DISTINCT FROM r.ano_dados AND d.mes_dados IS NOT DISTINCT FROM r.mes_dados
+LEFT JOIN (SELECT * FROM origins WHERE k = 1) o ON d.data_operacao IS NOT DISTINCT FROM o.data_operacao AND d.id_subsistema IS NOT DISTINCT FROM o.id_subsistema AND d.nome_subsistema IS NOT DISTINCT FROM o.nome_subsistema AND d.id_estado IS NOT DISTINCT FROM o.id_estado AND d.nome_estado IS NOT DISTINCT FROM o.nome_estado AND d.nome_usina IS NOT DISTINCT FROM o.nome_usina AND d.ceg IS NOT DISTINCT FROM o.ceg AND d.id_ons IS NOT DISTINCT FROM o.id_ons AND d.ano_dados IS NOT DISTINCT FROM o.ano_dados AND d.mes_dados IS NOT DISTINCT FROM o.mes_dados
 WHERE gsum > 0 OR amean > 0
