@@ -387,6 +387,9 @@ def run_cross_validate_forest(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def tuned_forest(spark: SparkSession, raw_root: str):
     """Grid results, the tuned model and its holdout kappa and accuracy change against the default forest."""
+    key = (raw_root, "forest_tuned")
+    if key in RiskModels._fitted:
+        return RiskModels._fitted[key]
     m = RiskModels(spark, raw_root)
     T = m.T
     inner = validation.fitted_time_folds(m.train)
@@ -397,6 +400,10 @@ def tuned_forest(spark: SparkSession, raw_root: str):
     q_new, a_new = T.agreement_of(T.score_rows(tuned, m.test))
     q_old, a_old = T.agreement_of(T.score_rows(m.model("forest"), m.test))
     change = {"qwk": (q_new or 0.0) - (q_old or 0.0), "accuracy": (a_new or 0.0) - (a_old or 0.0)}
+    spark.sparkContext.setJobDescription(
+        f"tuned forest holdout change: qwk {change['qwk']:+.4f}, accuracy {change['accuracy']:+.4f}")
+    grid = m.series.marts.warehouse.write_table(grid, "forest_grid")
+    RiskModels._fitted[key] = (grid, tuned, change)
     return grid, tuned, change
 
 
@@ -498,7 +505,6 @@ def run_train_risk_models(spark: SparkSession, raw_root: str) -> DataFrame:
     )
     wh.write_table(feature_importance(shap, features.FEATURES, cls=2), "forest_importance")
     grid, tuned, _ = tuned_forest(spark, raw_root)
-    wh.write_table(grid, "forest_grid")
     q, a = T.agreement_of(T.score_rows(tuned, m.test))
     scores.append(("RandomForestTuned", q, a))
     n_test = m.test.count()
