@@ -20,7 +20,8 @@ from gridsight.sources.warehouse import Warehouse
 def marts(spark: SparkSession, raw_root: str, region: str = "SE") -> GridMarts:
     """The relations of one raw folder; tables already stored in this process from the same
     raw files are reused rather than rebuilt."""
-    return GridMarts(spark, raw_root, Warehouse.shared(spark), region, reuse=True)
+    # One warehouse per raw folder, so tables built from different inputs never overwrite each other.
+    return GridMarts(spark, raw_root, Warehouse.shared(spark, f"warehouse-{_scope(raw_root)}"), region, reuse=True)
 
 
 # ------------------------------------------------------------------ staging
@@ -134,7 +135,7 @@ def run_regional_capacity_mean(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def run_build_marts(spark: SparkSession, raw_root: str) -> DataFrame:
-    return build_marts(spark, raw_root, Warehouse.shared(spark))
+    return marts(spark, raw_root).build_all(rebuild=True)
 
 
 # ------------------------------------------------------------------ data rules

@@ -130,11 +130,14 @@ class GridMarts:
             ), None
         raise KeyError(name)
 
-    def build_all(self) -> DataFrame:
+    def build_all(self, rebuild: bool = True) -> DataFrame:
         """Build all 21 relations in dependency order; one row per relation with its row count.
 
-        A failing relation stops the run with its error.
+        With ``rebuild`` every table is rebuilt in full even if this process
+        stored it before. A failing relation stops the run with its error.
         """
+        if rebuild:
+            self.reuse = False
         counts = []
         for name in RELATIONS:
             counts.append((name, self.relation(name).count()))

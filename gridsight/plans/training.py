@@ -30,6 +30,9 @@ BOOSTED_PARAMS = {"rounds": 800, "max_depth": 5, "learning_rate": 0.05, "subsamp
 LOGISTIC_PARAMS = {"max_iter": 2000, "C": 1.0}
 SEED = 42
 TRAIN_PARTITIONS = 8
+# Boosting runs one short Spark job per round, so fewer partitions of the
+# (bounded) training set keep the per-round scheduling cost down.
+BOOSTED_PARTITIONS = 2
 PROBABILITY_COLUMNS = ["p_baixo", "p_medio", "p_alto"]
 
 
@@ -80,6 +83,7 @@ def boosted(params: dict = BOOSTED_PARAMS, seed: int = SEED) -> OneVsRest:
         stepSize=float(params["learning_rate"]),
         subsamplingRate=float(params["subsample"]),
         featureSubsetStrategy=str(params["colsample"]),
+        checkpointInterval=100,
         seed=seed,
     )
     return OneVsRest(classifier=gbt, featuresCol="features_vec", labelCol="label_d", parallelism=3)
@@ -105,12 +109,12 @@ def logistic(total_weight: float, params: dict = LOGISTIC_PARAMS) -> LogisticReg
     )
 
 
-def prepare(train: DataFrame, weighted: bool = True) -> DataFrame:
+def prepare(train: DataFrame, weighted: bool = True, partitions: int = TRAIN_PARTITIONS) -> DataFrame:
     """Vectors, a double label and, when ``weighted``, balanced class weights."""
     df = as_vectors(train).withColumn("label_d", F.col("label").cast("double"))
     if weighted:
         df = with_weights(df, balanced_weights(train))
-    return pin(df)
+    return pin(df, partitions)
 
 
 def probabilities(scored: DataFrame, softmax_raw: bool = False) -> Column:
@@ -154,7 +158,10 @@ def fit_forest(train: DataFrame, params: dict = FOREST_PARAMS, seed: int = SEED)
 
 
 def fit_boosted(train: DataFrame, params: dict = BOOSTED_PARAMS, seed: int = SEED):
-    return boosted(params, seed).fit(prepare(train, weighted=False))
+    prepared = prepare(train, weighted=False, partitions=BOOSTED_PARTITIONS).cache()
+    model = boosted(params, seed).fit(prepared)
+    prepared.unpersist()
+    return model
 
 
 def fit_logistic(train: DataFrame, params: dict = LOGISTIC_PARAMS):
