@@ -27,8 +27,8 @@ from gridsight.llm.frames import range_of, with_results
 from gridsight.llm.hashing import mixed, rolling, sliding_min
 from gridsight.llm.sharding import weighted_splitters
 
-BLOCK_BYTES = 4 << 20
-SHARD_BYTES = 32 << 20
+BLOCK_BYTES = 3 << 19
+SHARD_BYTES = 16 << 20
 COMMON_BLOCKS = 1_000
 NOTE = "block int, part int, step int, data binary"
 
