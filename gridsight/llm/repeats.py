@@ -30,6 +30,7 @@ from gridsight.llm.sharding import weighted_splitters
 BLOCK_BYTES = 3 << 19
 SHARD_BYTES = 16 << 20
 COMMON_BLOCKS = 1_000
+RIVALS = 5_000
 NOTE = "block int, part int, step int, data binary"
 
 
@@ -205,15 +206,21 @@ def _first_documents(notes: pa.Table, alphabet: Alphabet) -> pa.Table:
                 first[text] = order
             own.append((text, order))
         sent.append(own)
-    # A passage without a rival at its anchor is decided by its own first document.
-    rivals = sorted((t for texts in by_anchor.values() if len(texts) > 1 for t in texts), key=first.__getitem__)
+    # A passage without a rival at its anchor is decided by its own first document. Rivals are
+    # resolved in batches of whole anchors, which bounds the memory of a shard.
     windows: dict[bytes, np.ndarray] = {}
-    if rivals:
-        found, at = alphabet.resolve(rivals, [first[t] for t in rivals], alphabet.window), 0
-        for text in rivals:
-            size = len(text) // alphabet.unit - alphabet.window + 1
-            windows[text] = found[at: at + size]
-            at += size
+    batch: list[bytes] = []
+    groups = [texts for texts in by_anchor.values() if len(texts) > 1]
+    for k, texts in enumerate(groups):
+        batch += texts
+        if k == len(groups) - 1 or len(batch) >= RIVALS:
+            batch.sort(key=first.__getitem__)
+            found, at = alphabet.resolve(batch, [first[t] for t in batch], alphabet.window), 0
+            for text in batch:
+                size = len(text) // alphabet.unit - alphabet.window + 1
+                windows[text] = found[at: at + size]
+                at += size
+            batch = []
     out = []
     for row, own in zip(rows, sent):
         flags = []
