@@ -27,7 +27,7 @@ from gridsight.llm.frames import range_of, with_results
 from gridsight.llm.hashing import mixed, rolling, sliding_min
 from gridsight.llm.sharding import weighted_splitters
 
-BLOCK_BYTES = 3 << 19
+BLOCK_BYTES = 1 << 20
 SHARD_BYTES = 16 << 20
 COMMON_BLOCKS = 1_000
 RIVALS = 5_000
@@ -91,6 +91,7 @@ class Block:
                 self.last = starts[np.append(new[1:], len(starts)) - 1]
                 self.key = self.grams[at[self.first]]
                 self.doc = self.rank[np.searchsorted(self.ends, self.first, side="right") - 1]
+        pa.default_memory_pool().release_unused()
         self.short = self.key >> np.uint64(16)
         self.distinct, self.number = np.unique(self.short, return_inverse=True)
 
