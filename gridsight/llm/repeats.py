@@ -89,7 +89,8 @@ class Block:
             if len(new):
                 self.first = starts[new]
                 self.last = starts[np.append(new[1:], len(starts)) - 1]
-                self.key = self.grams[at[self.first]]
+                # Chosen hashes are small ones; mixed again, they spread evenly over the shards.
+                self.key = mixed(self.grams[at[self.first]] * np.uint64(3))
                 self.doc = self.rank[np.searchsorted(self.ends, self.first, side="right") - 1]
         pa.default_memory_pool().release_unused()
         self.short = self.key >> np.uint64(16)
