@@ -166,15 +166,18 @@ def link_documents(df: DataFrame, doc_id: str, text: str, width: int = WORDS, pe
     likely = known.where("shingles IS NOT NULL")
     classes = stored(likely.groupBy(*same).agg(F.min("doc_id").alias("first")), "shingle-classes")
 
+    # Few shards, because a pair of documents is tied anew in each.
+    n_ties = n_parts // 8 + 1
+
     def rare(batches):
         for batch in batches:
             found = [unpack48(x[: 6 * n]) for x, n in zip(batch["shingles"].to_pylist(), batch["n_rare"].to_pylist())]
             if found:
                 key = np.concatenate(found)
                 doc = np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found])
-                part = (key % np.uint64(n_parts)).astype(np.int64)
+                part = (key % np.uint64(n_ties)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(n_parts + 1))
+                cuts = np.searchsorted(part[order], np.arange(n_ties + 1))
                 rows = [(p, pack48(key[order[a:b]]), doc[order[a:b]].astype("<i8").tobytes())
                         for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
