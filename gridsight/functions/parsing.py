@@ -71,5 +71,6 @@ def parse_instant(day_text: Column | str, hour: Column | str, fmt: str = "yyyy/M
 def to_double_or_zero(c: Column | str) -> Column:
     """Any value to double; unreadable text, NULL, NaN and infinities give 0.0."""
     v = _col(c).try_cast("double")
-    ok = v.isNotNull() & ~F.isnan(v) & ~v.isin(float("inf"), float("-inf"))
+    # A type letter after a number, as in "1d", is text to a reader but a number to a cast.
+    ok = v.isNotNull() & ~_col(c).cast("string").rlike(r"[dDfF]\s*$") & ~F.isnan(v) & ~v.isin(float("inf"), float("-inf"))
     return F.when(ok, v).otherwise(F.lit(0.0))

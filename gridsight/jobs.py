@@ -111,7 +111,7 @@ def run_daily_curtailment(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def run_daily_risk(spark: SparkSession, raw_root: str) -> DataFrame:
-    return marts(spark, raw_root).relation("daily_risk")
+    return marts(spark, raw_root).rebuilt("daily_risk")
 
 
 def run_daily_risk_all_regions(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -328,7 +328,7 @@ class RiskModels:
     folder, one per model.
     """
 
-    _fitted: dict[tuple[str, str], object] = {}
+    _fitted: dict[tuple, object] = {}
 
     def __init__(self, spark: SparkSession, raw_root: str):
         from gridsight.plans import training as T
@@ -344,13 +344,21 @@ class RiskModels:
     def bundle_path(self, name: str) -> str:
         return f"{self.series.marts.warehouse.root}/models/{name}"
 
+    def key(self, name: str) -> tuple:
+        """A model belongs to the raw files it was fitted on and the warehouse that stores it."""
+        marts = self.series.marts
+        return marts.warehouse.root, marts.input_signature(), name
+
     def model(self, name: str):
-        key = (self.raw_root, name)
+        key = self.key(name)
         if key not in RiskModels._fitted:
             T = self.T
             fit = {"forest": T.fit_forest, "boosted": T.fit_boosted, "logistic": T.fit_logistic}[name]
             model = fit(self.train)
             T.save_bundle(self.spark, model, features.FEATURES, self.bundle_path(name))
+            if name == "logistic":
+                report = self.spark.createDataFrame([(T.logistic_converged(model),)], "converged boolean")
+                report.write.mode("overwrite").json(f"{self.bundle_path(name)}/report")
             RiskModels._fitted[key] = model
         return RiskModels._fitted[key]
 
@@ -373,10 +381,7 @@ def run_fit_boosted(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def run_fit_logistic(spark: SparkSession, raw_root: str) -> DataFrame:
     m = RiskModels(spark, raw_root)
-    out = m.scored_test("logistic")
-    converged = m.T.logistic_converged(m.model("logistic"))
-    spark.sparkContext.setJobDescription(f"logistic solver converged: {converged}")
-    return out
+    return m.scored_test("logistic")
 
 
 def run_cross_validate_forest(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -388,10 +393,10 @@ def run_cross_validate_forest(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def tuned_forest(spark: SparkSession, raw_root: str):
     """Grid results, the tuned model and its holdout kappa and accuracy change against the default forest."""
-    key = (raw_root, "forest_tuned")
+    m = RiskModels(spark, raw_root)
+    key = m.key("forest_tuned")
     if key in RiskModels._fitted:
         return RiskModels._fitted[key]
-    m = RiskModels(spark, raw_root)
     T = m.T
     inner = validation.fitted_time_folds(m.train)
     reindexed = validation.reindex(m.train)
@@ -401,8 +406,8 @@ def tuned_forest(spark: SparkSession, raw_root: str):
     q_new, a_new = T.agreement_of(T.score_rows(tuned, m.test))
     q_old, a_old = T.agreement_of(T.score_rows(m.model("forest"), m.test))
     change = {"qwk": (q_new or 0.0) - (q_old or 0.0), "accuracy": (a_new or 0.0) - (a_old or 0.0)}
-    spark.sparkContext.setJobDescription(
-        f"tuned forest holdout change: qwk {change['qwk']:+.4f}, accuracy {change['accuracy']:+.4f}")
+    report = spark.createDataFrame([(change["qwk"], change["accuracy"])], "qwk_change double, accuracy_change double")
+    report.write.mode("overwrite").json(f"{m.bundle_path('forest_tuned')}/report")
     grid = m.series.marts.warehouse.write_table(grid, "forest_grid")
     RiskModels._fitted[key] = (grid, tuned, change)
     return grid, tuned, change
@@ -424,11 +429,8 @@ def run_explain_permutation(spark: SparkSession, raw_root: str) -> DataFrame:
     from gridsight.plans.explain import permutation_attributions
 
     m = RiskModels(spark, raw_root)
-    model = m.model("boosted")
     return permutation_attributions(
-        model, m.test, "time_index", m.background(), len(features.FEATURES), features.FEATURES,
-        probability=lambda scored: m.T.probabilities(scored, softmax_raw=True),
-    )
+        m.model("forest"), m.test, "time_index", m.background(), len(features.FEATURES), features.FEATURES)
 
 
 def run_feature_importance(spark: SparkSession, raw_root: str) -> DataFrame:

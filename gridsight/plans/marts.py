@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridsight.plans import dimensions as dims
 from gridsight.plans import facts
 from gridsight.plans.staging import STAGING
-from gridsight.sources.raw import read_raw
+from gridsight.sources.raw import raw_path, read_raw
 from gridsight.sources.warehouse import Warehouse
 
 STAGING_ORDER = [
@@ -55,6 +55,7 @@ class GridMarts:
         self.region = region
         self.as_of = as_of
         self._built: dict[str, DataFrame] = {}
+        self._signature: tuple | None = None
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.feed_roots.get(name, self.raw_root), name)
@@ -69,12 +70,12 @@ class GridMarts:
     _stored: dict[tuple, tuple[tuple, DataFrame]] = {}
 
     def input_signature(self) -> tuple:
-        """The raw files currently under the feed folders; new landed files change it."""
-        if getattr(self, "_signature", None) is None:
-            files = []
-            for feed in sorted({f for f, _ in STAGING.values()} | {"holiday_calendar"}):
-                files += self.raw(feed).inputFiles()
-            self._signature = tuple(sorted(files))
+        """Path, size and time of the raw files; new and replaced files change it."""
+        if self._signature is None:
+            feeds = sorted({f for f, _ in STAGING.values()} | {"holiday_calendar"})
+            paths = [raw_path(self.feed_roots.get(f, self.raw_root), f) for f in feeds]
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+            self._signature = tuple(sorted(map(tuple, files.select("path", "length", "modificationTime").collect())))
         return self._signature
 
     def relation(self, name: str) -> DataFrame:
@@ -97,6 +98,12 @@ class GridMarts:
                 GridMarts._stored[key] = (signature, self._built[name])
         return self._built[name]
 
+    def rebuilt(self, name: str) -> DataFrame:
+        """A fact computed and stored anew from the relations it reads."""
+        df, order = self._define(name)
+        self._built[name] = self.warehouse.write_table(df, name, sort_by=order)
+        return self._built[name]
+
     def _define(self, name: str):
         r, s, a = self.relation, self.staged, self.as_of
         if name == "dim_calendar":
@@ -138,6 +145,8 @@ class GridMarts:
         """
         if rebuild:
             self.reuse = False
+            self._built.clear()
+            self._signature = None
         counts = []
         for name in RELATIONS:
             counts.append((name, self.relation(name).count()))

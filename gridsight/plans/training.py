@@ -83,7 +83,7 @@ def boosted(params: dict = BOOSTED_PARAMS, seed: int = SEED) -> OneVsRest:
         stepSize=float(params["learning_rate"]),
         subsamplingRate=float(params["subsample"]),
         featureSubsetStrategy=str(params["colsample"]),
-        checkpointInterval=100,
+        checkpointInterval=10,
         seed=seed,
     )
     return OneVsRest(classifier=gbt, featuresCol="features_vec", labelCol="label_d", parallelism=3)
@@ -105,7 +105,7 @@ def logistic(total_weight: float, params: dict = LOGISTIC_PARAMS) -> LogisticReg
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,
-        tol=1e-6,
+        tol=1e-9,
     )
 
 
@@ -165,9 +165,10 @@ def fit_boosted(train: DataFrame, params: dict = BOOSTED_PARAMS, seed: int = SEE
 
 
 def fit_logistic(train: DataFrame, params: dict = LOGISTIC_PARAMS):
-    prepared = prepare(train)
+    prepared = prepare(train, partitions=1).cache()
     total_weight = prepared.agg(F.sum("weight")).first()[0]
     model = logistic(float(total_weight), params).fit(prepared)
+    prepared.unpersist()
     return model
 
 
@@ -250,33 +251,6 @@ def grid_settings(grid: dict = FOREST_GRID) -> list[dict]:
     return settings
 
 
-def nested_forest_scores(spark: SparkSession, params: dict, sizes: Sequence[int], fold_sets: dict, seed: int = SEED):
-    """Scores of forests of several sizes from one fit per fold.
-
-    One forest of ``max(sizes)`` trees is fitted per fold; a forest of ``k``
-    trees is its first ``k`` trees (trees are drawn independently, so the
-    first ``k`` form a forest of ``k`` trees). Returns ``{k: [(fold, train
-    rows, test rows, qwk, accuracy), ...]}``.
-    """
-    from gridsight.plans.explain import tree_probabilities
-
-    out: dict[int, list] = {k: [] for k in sizes}
-    for f, (tr, te) in fold_sets.items():
-        model = forest({**params, "n_estimators": max(sizes)}, seed=seed).fit(tr)
-        votes = tree_probabilities(spark, model, te, "time_index", len(FEATURES)).cache()
-        n_train, n_test = tr.count(), te.count()
-        labels = te.select("time_index", F.col("label").alias("y"))
-        for k in sizes:
-            probs = votes.filter(F.col("tree") < k).groupBy("time_index").agg(
-                F.avg("p0").alias("p0"), F.avg("p1").alias("p1"), F.avg("p2").alias("p2"))
-            pairs = probs.join(labels, ["time_index"]).select(
-                "y", argmax3(F.col("p0"), F.col("p1"), F.col("p2")).alias("p"))
-            row = model_agreement(pairs).first()
-            out[k].append((f, n_train, n_test, row["qwk"], row["accuracy"]))
-        votes.unpersist()
-    return out
-
-
 def tune_forest(
     spark: SparkSession,
     training: DataFrame,
@@ -287,33 +261,22 @@ def tune_forest(
     """Grid search over forest settings on temporal folds.
 
     Settings that are the same in effect (``sqrt`` and ``log2`` both give 5 of
-    34 features) share their scores, and the tree counts of one (depth, leaf,
-    features) setting are scored from one fit of the largest forest. Settings
-    are fitted concurrently on folds cached once. Returns the ranked table and
+    34 features) are fitted once. Settings are fitted concurrently on folds cached once. Returns the ranked table and
     the best setting.
     """
     fold_sets = cache_folds(spark, training, folds)
     settings = grid_settings(grid)
 
     def shape(s: dict):
-        return (s["max_depth"], s["min_samples_leaf"], features_per_split(s["max_features"], len(FEATURES)))
-
-    groups: dict[tuple, list[int]] = {}
-    examples: dict[tuple, dict] = {}
-    for s in settings:
-        groups.setdefault(shape(s), [])
-        if s["n_estimators"] not in groups[shape(s)]:
-            groups[shape(s)].append(s["n_estimators"])
-        examples.setdefault(shape(s), s)
-
-    def run(g):
-        return g, nested_forest_scores(spark, examples[g], sorted(groups[g]), fold_sets)
+        return (s["n_estimators"], s["max_depth"], s["min_samples_leaf"],
+                features_per_split(s["max_features"], len(FEATURES)))
 
+    distinct = {shape(s): s for s in reversed(settings)}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = dict(pool.map(run, list(groups)))
+        results = dict(zip(distinct, pool.map(lambda s: evaluate_forest(s, fold_sets), distinct.values())))
     table = []
     for order, s in enumerate(settings):
-        rows = results[shape(s)][s["n_estimators"]]
+        rows = results[shape(s)]
         mq, sq = _mean_std([r[3] for r in rows])
         ma, sa = _mean_std([r[4] for r in rows])
         table.append((s, mq, sq, ma, sa, order))

@@ -19,7 +19,6 @@ STATION_HEADERS = {
     "UMIDADE RELATIVA DO AR, HORARIA (%)": "umidade_relativa",
     "VENTO, VELOCIDADE HORARIA (m/s)": "vento_velocidade_ms",
 }
-MAX_STATION_FIELDS = 32
 DAY_PATTERN = r"^\d{4}[/-]\d{1,2}[/-]\d{1,2}$"
 
 
@@ -33,32 +32,32 @@ def read_station_csv(spark: SparkSession, folder: str) -> DataFrame:
     file path, and data lines are those whose first field is a day. No row
     order is relied on.
     """
-    fields = StructType().add("_c0", "string")
-    for i in range(1, MAX_STATION_FIELDS):
-        fields = fields.add(f"_c{i}", "string")
     lines = (
-        spark.read.schema(fields)
-        .option("sep", ";")
+        spark.read.schema("line string")
+        .option("sep", "\u0001")
+        .option("quote", "")
         .option("encoding", "ISO-8859-1")
         .option("header", False)
-        .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.{csv,CSV}")
         .csv(folder)
-        .select("*", F.col("_metadata.file_path").alias("_path"), F.url_decode(F.col("_metadata.file_name")).alias("file_name"))
+        .select("line", F.col("_metadata.file_path").alias("_path"), F.url_decode(F.col("_metadata.file_name")).alias("file_name"))
     )
-    cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_STATION_FIELDS)])
+    # Separators inside quotes belong to their field; a line may have any number of fields.
+    fields = F.split("line", r';(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    cells = F.transform(fields, lambda c: F.regexp_replace(F.trim(c), r'^"|"$', ""))
+    lines = lines.withColumn("_cells", cells).withColumn("_c0", F.get("_cells", F.lit(0)))
     headers = lines.filter(F.trim("_c0") == "Data").select(
-        "_path", *[F.array_position(F.transform(cells, lambda c: F.trim(c)), h).alias(f"_pos_{i}")
+        "_path", *[F.array_position(F.transform("_cells", lambda c: F.trim(c)), h).alias(f"_pos_{i}")
                    for i, h in enumerate(STATION_HEADERS)]
     )
-    data = lines.filter(F.trim("_c0").rlike(DAY_PATTERN)).select("_path", "file_name", cells.alias("_cells"))
+    data = lines.filter(F.trim("_c0").rlike(DAY_PATTERN)).select("_path", "file_name", "_cells")
     # One header row per file: a small table next to the data lines.
     joined = data.join(headers, ["_path"])
 
     def field(i: int):
         pos = F.col(f"_pos_{i}")
-        value = F.when(pos > 0, F.element_at("_cells", pos.cast("int")))
+        value = F.when(pos > 0, F.get("_cells", pos.cast("int") - 1))
         return F.when(F.trim(value) != "", F.trim(value))
 
     day = field(0)

@@ -29,8 +29,11 @@ from gridsight.streaming.ingest import landed_files
 def _latest_version(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame | None:
     try:
         versions = spark.read.parquet(state_root)
-    except AnalysisException:  # no version written yet
-        return None
+    except AnalysisException as error:
+        # Neither the folder nor a file in it exists: no version was written yet.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
     if before is not None:
         versions = versions.filter(F.col("v") < before)
     top = versions.agg(F.max("v")).first()[0]

@@ -22,16 +22,17 @@ FEEDS = [
 ]
 
 
+def feed_path(landing: str, name: str) -> str:
+    return f"{landing.rstrip('/')}/{name}*.parquet"
+
+
 def landed_files(spark: SparkSession, landing: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over the landed files of one feed: ``<landing>/<name>.parquet`` and any
-    further ``<name>*.parquet`` files landing beside it."""
-    reader = (
-        spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    """A file stream over the landed data of one feed: ``<landing>/<name>.parquet`` and any further
+    ``<name>*.parquet`` beside it. Each may be a file or a folder of part files."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(landing)
+    return reader.parquet(feed_path(landing, name))
 
 
 def ingest_feed(spark: SparkSession, landing: str, raw_root: str, checkpoints: str, name: str) -> None:
@@ -59,7 +60,10 @@ def ingest_raw(
     for name in feeds:
         ingest_feed(spark, landing, raw_root, checkpoints, name)
         written = spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{raw_root}/{name}.parquet")
-        counts.append((name, written.count()))
+        rows = written.count()
+        if not rows and not spark.read.schema(RAW_SCHEMAS[name]).parquet(feed_path(landing, name)).isEmpty():
+            raise RuntimeError(f"{name} has landed rows, but none were ingested")
+        counts.append((name, rows))
     return spark.createDataFrame(counts, "table_name string, rows bigint").select(
         "table_name", F.col("rows").cast("long").alias("rows")
     )
