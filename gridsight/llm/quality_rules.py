@@ -48,9 +48,12 @@ def measures(text: Column) -> dict[str, Column]:
     }
 
 
-def standard_rules(text: str) -> dict[str, Column]:
-    """Rules on a text column; each is true where a document is rejected and reads only what it needs."""
-    m = measures(F.col(text))
+def standard_rules(text: str, measured: dict[str, Column] | None = None) -> dict[str, Column]:
+    """Rules on a text column; each is true where a document is rejected and reads only what it needs.
+
+    Where the measures are columns already, pass them as ``measured`` so that none is taken twice.
+    """
+    m = measured or measures(F.col(text))
     return {
         "few_words": m["n_words"] < 10,
         "long_or_short_words": ~(m["word_chars"] / m["n_words"]).between(2, 15),
@@ -77,14 +80,14 @@ def order_rules(df: DataFrame, rules: dict[str, Column]) -> list[str]:
     return sorted(rules, key=lambda name: -worth[name])
 
 
-def apply_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+def apply_rules(df: DataFrame, rules: dict[str, Column], order: list[str] | None = None) -> DataFrame:
     """Add ``rejected_by``: the first rule of the cascade that rejects the row, or NULL if none does.
 
     The rules run in one CASE expression, so that later, dearer ones are skipped once a row is
-    rejected. A rule that gives NULL does not reject. All input columns are kept, except one named
+    rejected. ``order`` defaults to that of ``order_rules``. A rule that gives NULL does not reject. All input columns are kept, except one named
     ``rejected_by``, which is replaced.
     """
     verdict = F.lit(None).cast("string")
-    for name in reversed(order_rules(df, rules)):
+    for name in reversed(order or order_rules(df, rules)):
         verdict = F.when(rules[name], F.lit(name)).otherwise(verdict)
     return df.withColumn("rejected_by", verdict)

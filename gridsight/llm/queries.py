@@ -60,10 +60,10 @@ def run_pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    judged = quality_rules.apply_rules(docs, quality_rules.standard_rules("text"))
-    measured = quality_rules.measures(F.col("text"))
-    out = judged.select("doc_id", "rejected_by", *[measured[m].alias(m) for m in (
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")])
+    order = quality_rules.order_rules(docs, quality_rules.standard_rules("text"))
+    taken = quality_rules.measures(F.col("text"))
+    rules = quality_rules.standard_rules("text", {name: F.col(name) for name in taken})
+    out = quality_rules.apply_rules(docs.withColumns(taken), rules, order)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                       failed.alias("base_failed"), (~failed & F.col("rejected_by").isNull()).alias("kept"), "rejected_by")
