@@ -56,7 +56,7 @@ def standard_rules(text: str, measured: dict[str, Column] | None = None) -> dict
     m = measured or measures(F.col(text))
     return {
         "few_words": m["n_words"] < 10,
-        "long_or_short_words": ~(m["word_chars"] / m["n_words"]).between(2, 15),
+        "long_or_short_words": ~m["word_chars"].between(2 * m["n_words"], 15 * m["n_words"]),
         "symbols": m["n_symbols"] * 3 > m["n_words"],
         "capitals": m["n_capitals"] * 2 > m["word_chars"],
         "repeated_lines": m["n_dup_lines"] * 3 > F.size(F.split(F.col(text), "\n")),
