@@ -30,9 +30,9 @@ BOOSTED_PARAMS = {"rounds": 800, "max_depth": 5, "learning_rate": 0.05, "subsamp
 LOGISTIC_PARAMS = {"max_iter": 2000, "C": 1.0}
 SEED = 42
 TRAIN_PARTITIONS = 8
-# Boosting runs one short Spark job per round, so fewer partitions of the
-# (bounded) training set keep the per-round scheduling cost down.
-BOOSTED_PARTITIONS = 2
+# Boosting runs several short Spark jobs per round, and scheduling them costs more than the
+# work on a daily series; one partition keeps that cost lowest.
+BOOSTED_PARTITIONS = 1
 PROBABILITY_COLUMNS = ["p_baixo", "p_medio", "p_alto"]
 
 
