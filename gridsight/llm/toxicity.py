@@ -36,34 +36,44 @@ def word_features(word: str) -> list[int]:
     return ids + [FEATURES] * (1 + len(STEMS) - len(ids))
 
 
-def _fit(terms: np.ndarray, owner: np.ndarray, extra: np.ndarray, label: np.ndarray, l2: float = 2e-4) -> np.ndarray:
+def _fit(terms: np.ndarray, owner: np.ndarray, new: np.ndarray, extra: np.ndarray, label: np.ndarray, l2: float = 2e-4) -> np.ndarray:
     """Weights of a logistic model: hashed terms (one always 0), extra inputs, and the intercept last.
 
-    ``terms`` holds the features of all rows, ``owner`` the row of each. A term counts by the log
+    ``terms`` holds the features of all rows, ``owner`` the row of each in rising order, and ``new``
+    whether its row has it for the first time. A term counts by the log
     ratio of its frequency in the two classes, and only if that ratio is clearly not chance, so
     that rare words don't explain single texts. Full-batch steps repeat exactly on every run.
     """
     n, more = extra.shape
-    there = [np.bincount(np.unique(terms[c] + owner[c] * (FEATURES + 1)) % (FEATURES + 1), minlength=FEATURES + 1) + 0.5
-             for c in (label[owner] > 0, label[owner] == 0)]
+    there = [np.bincount(terms[new & of_class[owner]], minlength=FEATURES + 1) + 0.5 for of_class in (label > 0, label == 0)]
     ratio = np.log(there[0] / (label.sum() + 1)) - np.log(there[1] / (n - label.sum() + 1))
     ratio[np.abs(ratio) < CLEAR * np.sqrt(1 / there[0] + 1 / there[1])] = 0
     ratio[FEATURES] = 0
     used = ratio[terms] != 0
     terms, owner = terms[used], owner[used]
-    scale = ratio[terms]
-    weights = np.zeros(FEATURES + 2 + more)
+    # The used terms as a sparse matrix, held by row for the margins and by column for the slopes.
+    per_column = np.bincount(terms, minlength=FEATURES + 1)
+    names = np.flatnonzero(per_column)
+    column = (np.cumsum(per_column > 0) - 1)[terms]
+    rows, row_starts = np.unique(owner, return_index=True)
+    by_column = owner[np.argsort(column, kind="stable")]
+    column_starts = np.cumsum(per_column[names]) - per_column[names]
+    scale, k = ratio[names], len(names)
+    weights = np.zeros(k + more + 1)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     dense = np.hstack((extra, np.ones((n, 1))))
     for step in range(1, STEPS + 1):
-        margin = np.bincount(owner, weights[terms] * scale, n) + dense @ weights[FEATURES + 1:]
+        margin = dense @ weights[k:]
+        margin[rows] += np.add.reduceat((weights[:k] * scale)[column], row_starts)
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - label) / n
-        slope = np.concatenate((np.bincount(terms, error[owner] * scale, FEATURES + 1), error @ dense)) + l2 * weights
+        slope = np.concatenate((np.add.reduceat(error[by_column], column_starts) * scale, error @ dense)) + l2 * weights
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
         weights -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    weights[: FEATURES + 1] *= ratio
-    return weights
+    out = np.zeros(FEATURES + 2 + more)
+    out[names] = weights[:k] * scale
+    out[FEATURES + 1:] = weights[k:]
+    return out
 
 
 def _predict(weights: np.ndarray, sums: np.ndarray, extra: np.ndarray) -> np.ndarray:
@@ -71,17 +81,20 @@ def _predict(weights: np.ndarray, sums: np.ndarray, extra: np.ndarray) -> np.nda
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def _terms(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Features of each text's distinct words, and the text that each belongs to."""
-    known: dict[str, list[int]] = {}
-    terms, owner = [], []
-    for row, text in enumerate(texts):
-        for word in sorted(set((text or "").split())):
-            if word not in known:
-                known[word] = word_features(word)
-            terms += known[word]
-            owner += [row] * (1 + len(STEMS))
-    return np.array(terms, np.int64), np.array(owner, np.int64)
+def _terms(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features of each text's distinct words, the text that each belongs to, and whether it is new there."""
+    known: dict[str, int] = {}
+    words = [np.array([known.setdefault(w, len(known)) for w in dict.fromkeys((text or "").split())], np.int64) for text in texts]
+    features = np.array([word_features(w) for w in known], np.int64).reshape(-1, 1 + len(STEMS))
+    terms = features[np.concatenate(words)].ravel() if words else np.zeros(0, np.int64)
+    owner = np.repeat(np.arange(len(words)), [len(w) * (1 + len(STEMS)) for w in words])
+    there = terms != FEATURES
+    terms, owner = terms[there], owner[there]
+    pairs = owner * FEATURES + terms
+    order = np.argsort(pairs, kind="stable")
+    new = np.zeros(len(pairs), bool)
+    new[order] = np.diff(pairs[order], prepend=-1) != 0
+    return terms, owner, new
 
 
 def fit_models(texts: list[str | None], folds: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -90,11 +103,11 @@ def fit_models(texts: list[str | None], folds: np.ndarray, labels: np.ndarray) -
     Later models learn from out-of-fold probabilities of the earlier categories: those come from
     models that did not see the row, as will be so for new texts.
     """
-    terms, owner = _terms(texts)
+    terms, owner, new = _terms(texts)
     seen = np.zeros((len(texts), 0))
     models = []
     for k, label in enumerate(labels.T):
-        models.append(_fit(terms, owner, seen, label))
+        models.append(_fit(terms, owner, new, seen, label))
         if k == labels.shape[1] - 1:
             break
         held_out = np.zeros(len(texts))
@@ -102,7 +115,7 @@ def fit_models(texts: list[str | None], folds: np.ndarray, labels: np.ndarray) -
             inside = folds != fold
             number = np.cumsum(inside) - 1
             part = inside[owner]
-            weights = _fit(terms[part], number[owner[part]], seen[inside], label[inside])
+            weights = _fit(terms[part], number[owner[part]], new[part], seen[inside], label[inside])
             sums = np.bincount(owner, weights[terms], len(texts))
             held_out[~inside] = _predict(weights, sums, seen)[~inside]
         seen = np.hstack((seen, held_out[:, None]))
