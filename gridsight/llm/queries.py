@@ -70,10 +70,16 @@ def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_chain(spark: SparkSession, folder: str) -> toxicity.ToxicityChain:
-    """The chain fitted on the labelled documents: low quality first, then toxicity."""
+    """The chain fitted on labelled documents: low quality first, then toxicity.
+
+    The labels are drawn before they meet the texts, so that few texts travel; about
+    ``toxicity.MAX_LABELLED`` short rows are broadcast.
+    """
+    categories = ["low_quality", "toxic"]
     labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    labelled = read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
-    return toxicity.fit_chain(labelled, "text", ["low_quality", "toxic"])
+    drawn = toxicity.draw_labels(labels, categories)
+    labelled = read_table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return toxicity.fit_chain(labelled, "text", categories)
 
 
 def run_score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -179,16 +179,20 @@ class ToxicityChain:
         return df.mapInArrow(run, schema)
 
 
+def draw_labels(labels: DataFrame, categories: list[str], max_rows: int = MAX_LABELLED) -> DataFrame:
+    """About ``max_rows`` of the rows whose labels are all known, drawn from the whole table."""
+    known = labels.dropna(subset=categories)
+    return known.sample(min(1.0, max_rows / max(known.count(), 1)), seed=3)
+
+
 def fit_chain(labelled: DataFrame, text: str, categories: list[str], max_rows: int = MAX_LABELLED) -> ToxicityChain:
     """Fit the chain on labelled texts (0 or 1 in each category's column; rows with a NULL label are left out).
 
     At most about ``max_rows`` labelled rows are used, drawn from all of them; they are small enough
     for one task, which fits the models. Without labelled rows every probability is one half.
     """
-    known = labelled.dropna(subset=categories)
-    share = min(1.0, max_rows / max(known.count(), 1))
     fold = F.pmod(F.xxhash64(text, F.lit(5)), F.lit(FOLDS)).cast("int")
-    drawn = known.sample(share, seed=3).select(
+    drawn = draw_labels(labelled, categories, max_rows).select(
         F.lit(0).alias("all"), F.col(text).alias("text"), fold.alias("fold"),
         F.array(*[F.col(c).cast("double") for c in categories]).alias("labels"))
 
