@@ -73,10 +73,10 @@ def filter_urls(df: DataFrame, url: str, rules: list[UrlRule], labels: DataFrame
 
     A rule decides the URLs that it fits. Boosted trees decide the others; they learn from
     ``labels`` (columns ``url`` and ``blocked``, 0 or 1) or, without it, from the URLs that rules
-    decide, at most about ``max_labelled`` of them. Statistics of the host's last label (how often
-    such hosts are blocked, without the URL itself) are features too. Where only one verdict or
-    none is known to learn from, the others are allowed. NULL, empty and malformed URLs have an
-    empty host and path. Input columns named like results are replaced.
+    decide, at most about ``max_labelled`` of them, drawn for each verdict. How often hosts with the
+    same last label are blocked, without the URL itself, is a feature too and is counted over all
+    known URLs. Where only one verdict or none is known to learn from, the others are allowed. NULL,
+    empty and malformed URLs have an empty host and path. Input columns named like results are replaced.
     """
     results = ("host", "path", "rule", "verdict", "p_block")
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in results]
@@ -93,25 +93,27 @@ def filter_urls(df: DataFrame, url: str, rules: list[UrlRule], labels: DataFrame
         known = labels.where("blocked IS NOT NULL").select(
             F.col("url").alias("_url"), F.col("blocked").cast("double").alias("label"),
             *[c.alias(n) for n, c in url_parts(F.col("url")).items()])
-    rows = known.count()
-    known = stored(known.sample(min(1.0, max_labelled / max(rows, 1)), seed=7), "url-labels")
-    rate = {r[0]: (r[1], r[2]) for r in known.groupBy(suffix).agg(F.sum("label"), F.count("*"))
-            .orderBy(F.desc("count(1)"), F.col("sum(label)")).limit(1_000).collect()}
-    total = sum(n for _, n in rate.values())
-    bad = sum(s for s, _ in rate.values())
+    known = known.withColumn("_suffix", suffix)
+    rates = stored(known.groupBy("_suffix").agg(F.sum("label").alias("_bad"), F.count("*").alias("_size")), "url-suffixes")
+    bad, total = (x or 0 for x in rates.agg(F.sum("_bad"), F.sum("_size")).first())
     if not 0 < bad < total:
         return ready.withColumn("verdict", F.when(blocked, "block").otherwise("allow")).withColumn(
             "p_block", F.lit(0.0)).select("_row.*", *results)
-    sums, sizes = ({k: float(v[i]) for k, v in rate.items()} for i in (0, 1))
-    look = lambda table: F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in table.items() for x in kv]), suffix), F.lit(0.0))
+    found = lambda name: F.coalesce(F.col(name), F.lit(0))
     smooth = lambda s, n: (s + F.lit(bad / total)) / (n + 1)
     inputs = [*features, "suffix_rate"]
     assemble = VectorAssembler(inputCols=inputs, outputCol="_features")
-    train = known.withColumns(features).withColumn(
-        "suffix_rate", smooth(look(sums) - F.col("label"), look(sizes) - 1)).select("label", *inputs)
-    model = GBTClassifier(labelCol="label", featuresCol="_features", maxDepth=4, maxIter=20, seed=1).fit(assemble.transform(train))
+    # A rare verdict keeps up to half of the places; weights restore the shares of both.
+    share = lambda n: min(1.0, max(max_labelled / 2, max_labelled - (total - n)) / n)
+    drawn = F.when(F.col("label") == 1, share(bad)).otherwise(share(total - bad))
+    train = stored(known.where(F.rand(7) < drawn).join(rates, "_suffix").withColumns(features).withColumn(
+        "suffix_rate", smooth(F.col("_bad") - F.col("label"), F.col("_size") - 1)).select(
+        "label", (1 / drawn).alias("weight"), *inputs), "url-labels")
+    model = GBTClassifier(labelCol="label", featuresCol="_features", weightCol="weight", maxDepth=4, maxIter=20, seed=1).fit(
+        assemble.transform(train))
     scored = model.setProbabilityCol("_p").setRawPredictionCol("_raw").setPredictionCol("_class").transform(
-        assemble.transform(ready.withColumns({**features, "suffix_rate": smooth(look(sums), look(sizes))})))
+        assemble.transform(ready.withColumn("_suffix", suffix).join(rates, "_suffix", "left").withColumns(
+            {**features, "suffix_rate": smooth(found("_bad"), found("_size"))})))
     p = vector_to_array("_p")[1]
     return scored.withColumn("p_block", p).withColumn(
         "verdict", F.when(F.col("rule").isNotNull(), F.when(blocked, "block").otherwise("allow"))

@@ -187,6 +187,14 @@ def test_url_rules_and_trees(spark):
     assert got["http://bad.com"] == ("bad.com", "", None) and {r["verdict"] for r in rows} == {"allow", "block"}
 
 
+def test_url_trees_know_rare_suffixes_and_verdicts(spark):
+    """Of 1,500 suffixes with two labelled URLs each, the last five are blocked."""
+    labels = spark.range(3000).selectExpr("concat('http://host.s', 1000 + id % 1500, '/') AS url", "int(id % 1500 >= 1495) AS blocked")
+    pages = spark.range(1500).selectExpr("id", "concat('http://host.s', 1000 + id, '/') AS url")
+    rows = url_filter.filter_urls(pages, "url", [], labels, max_labelled=200).collect()
+    assert len(rows) == 1500 and {r["id"] for r in rows if r["verdict"] == "block"} == set(range(1495, 1500))
+
+
 def test_empty_tables(docs, spec):
     none = docs.where("doc_id < 0")
     assert substring_dedup.remove_repeated_words(none, "doc_id", "text").isEmpty()
