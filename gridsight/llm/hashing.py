@@ -57,8 +57,8 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (width - size)], x[width - size:]) if size < width else x
 
 
-def read_words(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, bytes]:
-    """A hash for each word of joined texts, the words' offsets by text, and 32 bits of each hash.
+def read_words(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """A hash for each word of joined texts, the words' offsets by text, and where each word starts and stops.
 
     Words are what stands between blanks; the end of a text ends a word.
     """
@@ -73,4 +73,4 @@ def read_words(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     breaks = np.flatnonzero(tail)
     stops = breaks[np.searchsorted(breaks, starts, side="right")] if len(starts) else starts
     symbols = mixed(PrefixHash(CODES[flat]).of(starts, stops)) if len(starts) else np.zeros(0, np.uint64)
-    return symbols, np.searchsorted(starts, offsets), (symbols >> np.uint64(32)).astype(np.uint32).tobytes()
+    return symbols, np.searchsorted(starts, offsets), (starts, stops)

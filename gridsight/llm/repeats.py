@@ -38,16 +38,18 @@ NOTE = "block int, part int, step int, data binary"
 class Alphabet:
     """How texts become symbols, and what a reference shard does with passages.
 
-    ``read(flat, offsets)`` gives a hash for each symbol, the symbols' offsets by document, and the
-    symbols as bytes of ``unit`` each. ``resolve(passages, order, window)`` takes distinct passages
-    in rising order of their first document and gives, for each window of each passage in turn, the
-    order of the first document that holds it.
+    ``read(flat, offsets)`` gives a hash for each symbol, the symbols' offsets by document, the
+    symbols' own bytes, and where each symbol starts in them, with the end as the last place. Hashes
+    only bring like passages together; their bytes decide. ``count(passage)`` is the number of symbols
+    in such bytes. ``resolve(passages, order, window)`` takes distinct passages in rising order of
+    their first document and gives, for each window of each passage in turn, the order of the first
+    document that holds it.
     """
 
     window: int
     anchor: int
-    unit: int
-    read: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, bytes]]
+    count: Callable[[bytes], int]
+    read: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, bytes, np.ndarray]]
     resolve: Callable[[list[bytes], list[int], int], np.ndarray]
 
 
@@ -70,7 +72,7 @@ class Block:
         self.flat, self.offsets = flat_texts(self.table)
         self.alphabet, self.n_parts = alphabet, n_parts
         window = alphabet.window
-        symbols, self.ends, self.raw = alphabet.read(self.flat, self.offsets)
+        symbols, self.ends, self.raw, self.places = alphabet.read(self.flat, self.offsets)
         self.n_symbols = len(symbols)
         ids = self.table["id"].to_numpy()
         self.rank = np.cumsum(np.concatenate(([0], ids[1:] != ids[:-1]))) if len(ids) else np.zeros(0, np.int64)
@@ -123,14 +125,15 @@ class Block:
             route, doc = np.concatenate((route, own)), np.concatenate((doc, np.repeat(self.doc[common], sizes)))
             order = np.lexsort((first, doc))
             first, last, route, doc = first[order], last[order], route[order], doc[order]
-        unit, window, raw = self.alphabet.unit, self.alphabet.window, self.raw
+        raw, begin, end = self.raw, self.places[first], self.places[last + self.alphabet.window]
         seen: dict[bytes, int] = {}
         self.runs = first, last, doc
         self.passage = np.fromiter(
-            (seen.setdefault(raw[a * unit: (b + window) * unit], len(seen)) for a, b in zip(first.tolist(), last.tolist())),
+            (seen.setdefault(raw[a:b], len(seen)) for a, b in zip(begin.tolist(), end.tolist())),
             np.int64, len(first))
         _, example = np.unique(self.passage, return_index=True)
         self.texts, self.texts_doc, self.texts_route = list(seen), doc[example], route[example]
+        self.texts_windows = (last - first + 1)[example]
         self.by_part = np.argsort(self.part(self.texts_route), kind="stable")
 
     def passage_notes(self, block: int) -> list[tuple]:
@@ -151,8 +154,7 @@ class Block:
         first, last, doc = self.runs
         delta = np.zeros(self.n_symbols + 1, np.int64)
         if len(first):
-            unit, window = self.alphabet.unit, self.alphabet.window
-            sizes = np.array([len(t) // unit - window + 1 for t in self.texts])
+            sizes = self.texts_windows
             starts = np.empty(len(sizes), np.int64)
             starts[self.by_part] = np.cumsum(sizes[self.by_part]) - sizes[self.by_part]
             old = np.frombuffer(bits, np.uint8)
@@ -161,7 +163,7 @@ class Block:
             hit = old[np.repeat(starts[self.passage], run) + at].astype(bool) | np.repeat(doc > self.texts_doc[self.passage], run)
             begin = (np.repeat(first, run) + at)[hit]
             np.add.at(delta, begin, 1)
-            np.add.at(delta, begin + window, -1)
+            np.add.at(delta, begin + self.alphabet.window, -1)
         return np.cumsum(delta[:-1]) > 0
 
 
@@ -219,7 +221,7 @@ def _first_documents(notes: pa.Table, alphabet: Alphabet) -> pa.Table:
             batch.sort(key=first.__getitem__)
             found, at = alphabet.resolve(batch, [first[t] for t in batch], alphabet.window), 0
             for text in batch:
-                size = len(text) // alphabet.unit - alphabet.window + 1
+                size = alphabet.count(text) - alphabet.window + 1
                 windows[text] = found[at: at + size]
                 at += size
             batch = []
@@ -230,7 +232,7 @@ def _first_documents(notes: pa.Table, alphabet: Alphabet) -> pa.Table:
             if text in windows:
                 flags.append((windows[text] < order).astype(np.uint8).tobytes())
             else:
-                flags.append((b"\1" if first[text] < order else b"\0") * (len(text) // alphabet.unit - alphabet.window + 1))
+                flags.append((b"\1" if first[text] < order else b"\0") * (alphabet.count(text) - alphabet.window + 1))
         out.append((row["block"], row["part"], 1, b"".join(flags)))
     return notes_table(out)
 

@@ -23,17 +23,17 @@ class SuffixAutomaton:
     """
 
     def __init__(self) -> None:
-        self.next: list[dict[int, int]] = [{}]
+        self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length, self.first = [-1], [0], [0]
 
-    def _state(self, after: dict[int, int], link: int, length: int, first: int) -> int:
+    def _state(self, after: dict[bytes, int], link: int, length: int, first: int) -> int:
         self.next.append(after)
         self.link.append(link)
         self.length.append(length)
         self.first.append(first)
         return len(self.next) - 1
 
-    def _split(self, state: int, symbol: int, target: int) -> int:
+    def _split(self, state: int, symbol: bytes, target: int) -> int:
         """The state for ``symbol`` after ``state`` alone, cut out of a longer one where needed."""
         if self.length[target] == self.length[state] + 1:
             return target
@@ -44,7 +44,7 @@ class SuffixAutomaton:
             state = self.link[state]
         return copy
 
-    def add(self, text: list[int], order: int) -> None:
+    def add(self, text: list[bytes], order: int) -> None:
         last = 0
         for symbol in text:
             target = self.next[last].get(symbol)
@@ -59,7 +59,7 @@ class SuffixAutomaton:
                 self.link[new] = self._split(state, symbol, self.next[state][symbol])
             last = new
 
-    def first_holders(self, text: list[int], window: int, own: int) -> list[int]:
+    def first_holders(self, text: list[bytes], window: int, own: int) -> list[int]:
         """Matching statistics: for each window of ``text`` the first text that holds it, else ``own``."""
         state = matched = 0
         out = []
@@ -81,7 +81,7 @@ def first_documents(passages: list[bytes], order: list[int], window: int) -> np.
     """For each window of each passage, the smallest order of a passage that holds it."""
     automaton, out = SuffixAutomaton(), []
     for passage, own in zip(passages, order):
-        text = np.frombuffer(passage, np.uint32).tolist()
+        text = passage.split()
         found = automaton.first_holders(text, window, own)
         if own in found:
             automaton.add(text, own)
@@ -89,6 +89,20 @@ def first_documents(passages: list[bytes], order: list[int], window: int) -> np.
     return np.array(out, np.int64)
 
 
+def _words(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, bytes, np.ndarray]:
+    """Words as an alphabet; in their bytes, one space follows each word."""
+    symbols, ends, (starts, stops) = read_words(flat, offsets)
+    sizes = stops - starts + 1
+    places = np.concatenate(([0], np.cumsum(sizes)))
+    raw = np.append(flat, np.uint8(32))[np.repeat(starts - places[:-1], sizes) + np.arange(places[-1])]
+    raw[places[1:] - 1] = 32
+    return symbols, ends, raw.tobytes(), places
+
+
+def _count(passage: bytes) -> int:
+    return passage.count(b" ")
+
+
 def _kept(block: Block, covered: np.ndarray) -> dict[str, pa.Array]:
     texts, kept = block.flat.tobytes(), []
     for a, b, first, last in zip(block.offsets, block.offsets[1:], block.ends, block.ends[1:]):
@@ -107,4 +121,4 @@ def remove_repeated_words(df: DataFrame, doc_id: str, text: str, window: int = W
     Columns named like results are replaced.
     """
     fields = [T.StructField("kept", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
-    return mark_repeats(df, doc_id, text, Alphabet(window, ANCHOR, 4, read_words, first_documents), fields, _kept, **limits)
+    return mark_repeats(df, doc_id, text, Alphabet(window, ANCHOR, _count, _words, first_documents), fields, _kept, **limits)

@@ -104,8 +104,8 @@ def first_documents(passages: list[bytes], order: list[int], window: int) -> np.
     return out
 
 
-def _bytes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, bytes]:
-    return CODES[flat], offsets, flat.tobytes()
+def _bytes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, bytes, np.ndarray]:
+    return CODES[flat], offsets, flat.tobytes(), np.arange(len(flat) + 1)
 
 
 def _kept(block: Block, covered: np.ndarray) -> dict[str, pa.Array]:
@@ -133,4 +133,4 @@ def remove_repeated_bytes(df: DataFrame, doc_id: str, text: str, length: int = L
     """
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())])
     fields = [T.StructField("removed", T.ArrayType(span)), T.StructField("kept", T.BinaryType())]
-    return mark_repeats(df, doc_id, text, Alphabet(length, ANCHOR, 1, _bytes, first_documents), fields, _kept, **limits)
+    return mark_repeats(df, doc_id, text, Alphabet(length, ANCHOR, len, _bytes, first_documents), fields, _kept, **limits)

@@ -14,6 +14,7 @@ from gridsight.llm import (
     bpe, jaccard_join, order_minhash, packing, quality_rules, sharding, substring_dedup, suffix_dedup, toxicity, url_filter,
 )
 from gridsight.llm.components import connected_components
+from gridsight.llm.hashing import read_words
 
 SCHEMA = "doc_id long, text string, shard string, block string"
 
@@ -66,12 +67,25 @@ def test_repeats_match_brute_force(docs, texts, block_bytes):
     assert got == {i: bytes(k) for i, k in windows_removed(raw, 50).items()}
 
 
+def test_words_with_like_hashes_stay_apart(spark):
+    """Numbers whose hashes agree in 32 bits end passages that are otherwise equal."""
+    numbers = [str(i) for i in range(300_000)]
+    flat = np.frombuffer(" ".join(numbers).encode(), np.uint8)
+    half = read_words(flat, np.array([0, len(flat)]))[0] >> np.uint64(32)
+    order = np.argsort(half, kind="stable")
+    pairs = [(numbers[order[i]], numbers[order[i + 1]]) for i in np.flatnonzero(half[order[1:]] == half[order[:-1]])]
+    assert pairs
+    texts = [f"{sentence(50 + k, 12)} {number}" for k, pair in enumerate(pairs) for number in pair]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["kept"] for r in substring_dedup.remove_repeated_words(made, "doc_id", "text").collect()} == dict(enumerate(texts))
+
+
 def test_common_anchors_are_spread_without_loss(docs, texts, monkeypatch):
     from gridsight.llm import repeats
 
     raw = {i: (t or "").encode() for i, t in texts.items()}
     tables = repeats.pa.table({"id": list(raw), "hash": list(raw), "text": [b.decode() for b in raw.values()]})
-    alphabet = repeats.Alphabet(50, 20, 1, suffix_dedup._bytes, suffix_dedup.first_documents)
+    alphabet = repeats.Alphabet(50, 20, len, suffix_dedup._bytes, suffix_dedup.first_documents)
     monkeypatch.setattr(repeats, "COMMON_BLOCKS", 1)
     blocks = [repeats.Block(tables.slice(i, 1), alphabet, 1) for i in range(len(raw))]
     notes = repeats.notes_table([n for i, b in enumerate(blocks) for n in b.anchor_notes(i)])
