@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsight.plans import facts, features, metrics, quality, validation
+from gridsight.plans import cleaning, facts, features, gaps, metrics, quality, reports, validation
 from gridsight.plans.marts import GridMarts, build_marts, risk_all_regions
 from gridsight.sources.raw import read_raw
 from gridsight.sources.warehouse import Warehouse
@@ -152,6 +152,51 @@ def run_composite_key_check(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.composite_key_check(marts(spark, raw_root).relation("stage_balance"))
 
 
+# ------------------------------------------------------------------ feed care and reports
+
+def raw_feeds(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
+    return {name: read_raw(spark, raw_root, name) for name in cleaning.REQUIRED_FIELDS}
+
+
+def run_clean_feeds(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Store every feed's clean rows and its quarantine; one row of counts per feed."""
+    return cleaning.clean_feeds(spark, raw_feeds(spark, raw_root), marts(spark, raw_root).warehouse)
+
+
+def run_feed_gaps(spark: SparkSession, raw_root: str) -> DataFrame:
+    return gaps.feed_gaps(raw_feeds(spark, raw_root))
+
+
+def run_risk_episodes(spark: SparkSession, raw_root: str) -> DataFrame:
+    return reports.risk_episodes(run_daily_risk_all_regions(spark, raw_root))
+
+
+def run_monthly_operations(spark: SparkSession, raw_root: str) -> DataFrame:
+    """One row per month and region, from the stored facts; curtailment is taken for every region."""
+    m = marts(spark, raw_root)
+    curtailment = facts.daily_curtailment(m.relation("stage_curtailment"), region=None)
+    return reports.monthly_operations(
+        m.relation("daily_balance"), m.relation("daily_reservoir"), m.relation("daily_thermal"), curtailment,
+        risk_all_regions(m))
+
+
+def clean_feed(spark: SparkSession, raw_root: str, feed: str) -> DataFrame:
+    return cleaning.clean_rows(read_raw(spark, raw_root, feed), feed)
+
+
+def run_reconcile_generation(spark: SparkSession, raw_root: str) -> DataFrame:
+    return reports.reconcile_generation(
+        *[clean_feed(spark, raw_root, feed) for feed in ("energy_balance", "thermal_dispatch", "capacity_factor")])
+
+
+def run_curtailment_events(spark: SparkSession, raw_root: str) -> DataFrame:
+    return reports.curtailment_events(clean_feed(spark, raw_root, "solar_curtailment"))
+
+
+def run_peer_performance(spark: SparkSession, raw_root: str) -> DataFrame:
+    return reports.peer_performance(marts(spark, raw_root).relation("stage_capacity"))
+
+
 # ------------------------------------------------------------------ features
 
 class RiskSeries:
@@ -169,7 +214,8 @@ class RiskSeries:
         if key not in self._cache:
             stored = ("pooled", "features", "training")
             if key in stored:
-                skey = (self.marts.warehouse.root, self.raw_root, self.marts.region, key)
+                session = self.spark.sparkContext.applicationId
+                skey = (session, self.marts.warehouse.root, self.raw_root, self.marts.region, key)
                 signature = self.marts.input_signature()
                 hit = RiskSeries._shared.get(skey)
                 if hit is not None and hit[0] == signature:
@@ -347,7 +393,7 @@ class RiskModels:
     def key(self, name: str) -> tuple:
         """A model belongs to the raw files it was fitted on and the warehouse that stores it."""
         marts = self.series.marts
-        return marts.warehouse.root, marts.input_signature(), name
+        return self.spark.sparkContext.applicationId, marts.warehouse.root, marts.input_signature(), name
 
     def model(self, name: str):
         key = self.key(name)

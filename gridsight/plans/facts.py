@@ -393,16 +393,15 @@ def curtailment_order():
             F.col("nome_usina").asc_nulls_last()]
 
 
-def daily_curtailment(staged_curtailment: DataFrame, region: str = "SE") -> DataFrame:
-    """Curtailment per solar plant and day: amounts, severity and dominant cause.
+def daily_curtailment(staged_curtailment: DataFrame, region: str | None = "SE") -> DataFrame:
+    """Curtailment per solar plant and day of one region, or of all: amounts, severity and dominant cause.
 
     The dominant reason and origin are the most frequent non-NULL codes, ties
     going to the smallest code.
     """
     g, lim, avail = F.col("val_geracao"), F.col("val_geracaolimitada"), F.col("val_disponibilidade")
-    rows = staged_curtailment.filter(
-        (F.col("id_subsistema") == region) & (g.isNotNull() | lim.isNotNull() | avail.isNotNull())
-    )
+    wanted = F.col("id_subsistema").isNotNull() if region is None else F.col("id_subsistema") == region
+    rows = staged_curtailment.filter(wanted & (g.isNotNull() | lim.isNotNull() | avail.isNotNull()))
     keys = [
         F.col("data_operacao"), F.col("id_subsistema"), F.col("nom_subsistema").alias("nome_subsistema"),
         F.col("id_estado"), F.col("nom_estado").alias("nome_estado"), F.col("nom_usina").alias("nome_usina"),

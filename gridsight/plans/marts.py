@@ -1,8 +1,8 @@
 """Building the 21 grid relations from the raw feeds, in dependency order.
 
 Staging relations are published as views; dimensions and facts are written in
-full (replacing old contents) and every later job reads the stored table, so
-the lineage of each relation starts at its own storage.
+full as a new version of their table and every later job reads the stored
+table, so the lineage of each relation starts at its own storage.
 """
 
 from __future__ import annotations
@@ -87,21 +87,22 @@ class GridMarts:
         if name.startswith("stage_"):
             return self.staged(name)
         if name not in self._built:
-            key = (self.warehouse.root, self.raw_root, tuple(sorted(self.feed_roots.items())), self.region, name)
-            signature = self.input_signature()
-            cached = GridMarts._stored.get(key)
-            if self.reuse and cached is not None and cached[0] == signature:
+            cached = GridMarts._stored.get(self._key(name))
+            if self.reuse and cached is not None and cached[0] == self.input_signature():
                 self._built[name] = cached[1]
             else:
-                df, order = self._define(name)
-                self._built[name] = self.warehouse.write_table(df, name, sort_by=order)
-                GridMarts._stored[key] = (signature, self._built[name])
+                self.rebuilt(name)
         return self._built[name]
 
+    def _key(self, name: str) -> tuple:
+        feeds = tuple(sorted(self.feed_roots.items()))
+        return self.spark.sparkContext.applicationId, self.warehouse.root, self.raw_root, feeds, self.region, name
+
     def rebuilt(self, name: str) -> DataFrame:
-        """A fact computed and stored anew from the relations it reads."""
+        """A dimension or fact computed anew from the relations it reads and stored as the table's new version."""
         df, order = self._define(name)
         self._built[name] = self.warehouse.write_table(df, name, sort_by=order)
+        GridMarts._stored[self._key(name)] = (self.input_signature(), self._built[name])
         return self._built[name]
 
     def _define(self, name: str):
