@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsight.llm import (
-    bpe, jaccard_join, order_minhash, packing, quality_rules, sharding, substring_dedup, suffix_dedup, toxicity, url_filter,
+    bpe, fill_in_middle, jaccard_join, order_minhash, packing, piece_bpe, quality_rules, sharding, substring_dedup, suffix_dedup,
+    toxicity, url_filter,
 )
 
 N_SHARDS = 40
@@ -114,3 +115,22 @@ def run_remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def run_link_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return jaccard_join.link_documents(read_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def run_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of that text and of the one restored from it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    out = fill_in_middle.fill_in_middle(docs, "doc_id", "text")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return out.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                      digest(F.col("fim_text")).alias("output_sha256"),
+                      digest(fill_in_middle.restored(F.col("fim_text"), F.col("form"))).alias("restored_sha256"))
+
+
+def run_encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids, closed by the end id, and of the text that they decode to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    out = piece_bpe.encode_texts(docs, "text", piece_bpe.vocabulary(), END_ID)
+    return out.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+                      F.sha2(F.col("piece_text").cast("binary"), 256).alias("decoded_sha256"))
