@@ -403,7 +403,8 @@ class RiskModels:
             model = fit(self.train)
             T.save_bundle(self.spark, model, features.FEATURES, self.bundle_path(name))
             if name == "logistic":
-                report = self.spark.createDataFrame([(T.logistic_converged(model),)], "converged boolean")
+                outcome = T.logistic_converged(model), model.getOrDefault("iterations")
+                report = self.spark.createDataFrame([outcome], "converged boolean, iterations int")
                 report.write.mode("overwrite").json(f"{self.bundle_path(name)}/report")
             RiskModels._fitted[key] = model
         return RiskModels._fitted[key]
@@ -430,6 +431,14 @@ def run_fit_logistic(spark: SparkSession, raw_root: str) -> DataFrame:
     return m.scored_test("logistic")
 
 
+def run_backtest_recommendations(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Each fold's test days scored by a forest of earlier days, with the action it would have recommended."""
+    from gridsight.plans.scoring import with_action
+
+    m = RiskModels(spark, raw_root)
+    return with_action(m.T.backtest(m.training, m.folds, m.T.fit_forest))
+
+
 def run_cross_validate_forest(spark: SparkSession, raw_root: str) -> DataFrame:
     from gridsight.plans import training as T
 

@@ -1,6 +1,6 @@
-"""Fitting and scoring the risk classifiers with MLlib.
+"""Fitting and scoring the risk classifiers.
 
-Training rows stay in DataFrames: MLlib grows the trees and runs L-BFGS as
+Training rows stay in DataFrames: MLlib grows the trees and Newton steps run as
 Spark jobs over the partitioned training set, and only model parameters and
 summary figures reach the driver. The training set is read from shared
 storage and pinned to a fixed partitioning, so a refit with the same seed
@@ -10,17 +10,20 @@ gives the same model.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest, RandomForestClassifier
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridsight.functions.columns import RISK_CLASSES
 from gridsight.plans.features import FEATURES
 from gridsight.plans.metrics import model_agreement
+from gridsight.plans.softmax import SoftmaxModel, fit_softmax
 from gridsight.plans.validation import balanced_weights, with_weights
 
 # Forest settings: trees, depth, rows per leaf, features per split.
@@ -30,6 +33,8 @@ BOOSTED_PARAMS = {"rounds": 800, "max_depth": 5, "learning_rate": 0.05, "subsamp
 LOGISTIC_PARAMS = {"max_iter": 2000, "C": 1.0}
 SEED = 42
 TRAIN_PARTITIONS = 8
+# The grid fits many forests side by side, each on one partition of a fold's few hundred days.
+GRID_PARTITIONS = 1
 # Boosting runs one short Spark job per round, so fewer partitions of the
 # (bounded) training set keep the per-round scheduling cost down.
 BOOSTED_PARTITIONS = 2
@@ -89,26 +94,6 @@ def boosted(params: dict = BOOSTED_PARAMS, seed: int = SEED) -> OneVsRest:
     return OneVsRest(classifier=gbt, featuresCol="features_vec", labelCol="label_d", parallelism=3)
 
 
-def logistic(total_weight: float, params: dict = LOGISTIC_PARAMS) -> LogisticRegression:
-    """Multinomial logistic regression on unscaled inputs with an L2 penalty of ``1 / (2C)``.
-
-    MLlib averages the weighted log-loss, so the penalty strength is
-    ``1 / (C x total weight)`` to minimise the same objective.
-    """
-    return LogisticRegression(
-        featuresCol="features_vec",
-        labelCol="label_d",
-        weightCol="weight",
-        family="multinomial",
-        maxIter=int(params["max_iter"]),
-        regParam=1.0 / (float(params["C"]) * total_weight),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        tol=1e-9,
-    )
-
-
 def prepare(train: DataFrame, weighted: bool = True, partitions: int = TRAIN_PARTITIONS) -> DataFrame:
     """Vectors, a double label and, when ``weighted``, balanced class weights."""
     df = as_vectors(train).withColumn("label_d", F.col("label").cast("double"))
@@ -164,17 +149,27 @@ def fit_boosted(train: DataFrame, params: dict = BOOSTED_PARAMS, seed: int = SEE
     return model
 
 
-def fit_logistic(train: DataFrame, params: dict = LOGISTIC_PARAMS):
-    prepared = prepare(train, partitions=1).cache()
-    total_weight = prepared.agg(F.sum("weight")).first()[0]
-    model = logistic(float(total_weight), params).fit(prepared)
+def fit_logistic(train: DataFrame, params: dict = LOGISTIC_PARAMS) -> SoftmaxModel:
+    """Multinomial logistic regression on unscaled inputs with balanced weights and an L2 penalty of ``1 / (2C)``."""
+    prepared = prepare(train).cache()
+    model = fit_softmax(prepared, len(RISK_CLASSES), float(params["C"]), int(params["max_iter"]))
     prepared.unpersist()
     return model
 
 
-def logistic_converged(model, params: dict = LOGISTIC_PARAMS) -> bool:
-    """Whether L-BFGS stopped before the iteration limit."""
-    return model.summary.totalIterations < int(params["max_iter"])
+def logistic_converged(model: SoftmaxModel) -> bool:
+    """Whether the solver met its stopping rule before the iteration limit."""
+    return model.getOrDefault("converged")
+
+
+def backtest(training: DataFrame, folds: DataFrame, fit: Callable[[DataFrame], Model]) -> DataFrame:
+    """Replay of the past: each fold's test rows scored by a model of that fold's earlier training rows alone."""
+    numbers = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
+    replayed = []
+    for fold in numbers:
+        train, test = split(training, folds, fold)
+        replayed.append(test_output(score_rows(fit(train), test)).select(F.lit(fold).alias("fold"), "*"))
+    return reduce(DataFrame.unionAll, replayed)
 
 
 def agreement_of(scored: DataFrame) -> tuple[float | None, float | None]:
@@ -190,13 +185,15 @@ def split(training: DataFrame, folds: DataFrame, fold: int) -> tuple[DataFrame,
     return part.filter(F.col("role") == "train").drop("role"), part.filter(F.col("role") == "test").drop("role")
 
 
-def cache_folds(spark: SparkSession, training: DataFrame, folds: DataFrame) -> dict[int, tuple[DataFrame, DataFrame]]:
+def cache_folds(
+    spark: SparkSession, training: DataFrame, folds: DataFrame, partitions: int = TRAIN_PARTITIONS
+) -> dict[int, tuple[DataFrame, DataFrame]]:
     """Each fold's training and test rows, computed once and cached."""
     fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
     out = {}
     for f in fold_ids:
         tr, te = split(training, folds, f)
-        out[f] = (prepare(tr).cache(), te.cache())
+        out[f] = (prepare(tr, partitions=partitions).cache(), te.cache())
     return out
 
 
@@ -256,15 +253,15 @@ def tune_forest(
     training: DataFrame,
     folds: DataFrame,
     grid: dict = FOREST_GRID,
-    parallelism: int = 2,
+    parallelism: int | None = None,
 ) -> tuple[DataFrame, dict]:
     """Grid search over forest settings on temporal folds.
 
     Settings that are the same in effect (``sqrt`` and ``log2`` both give 5 of
-    34 features) are fitted once. Settings are fitted concurrently on folds cached once. Returns the ranked table and
-    the best setting.
+    34 features) are fitted once. ``parallelism`` settings (default: one for each core) are fitted at a time
+    on folds cached once. Returns the ranked table and the best setting.
     """
-    fold_sets = cache_folds(spark, training, folds)
+    fold_sets = cache_folds(spark, training, folds, GRID_PARTITIONS)
     settings = grid_settings(grid)
 
     def shape(s: dict):
@@ -272,7 +269,7 @@ def tune_forest(
                 features_per_split(s["max_features"], len(FEATURES)))
 
     distinct = {shape(s): s for s in reversed(settings)}
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism or spark.sparkContext.defaultParallelism) as pool:
         results = dict(zip(distinct, pool.map(lambda s: evaluate_forest(s, fold_sets), distinct.values())))
     table = []
     for order, s in enumerate(settings):
