@@ -517,9 +517,13 @@ def scoring_rows(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def forest_bundle(spark: SparkSession, raw_root: str):
+    """The saved forest and its feature manifest, loaded once for all scoring jobs of a session."""
     m = RiskModels(spark, raw_root)
-    m.model("forest")
-    return m.T.load_bundle(spark, m.bundle_path("forest"))
+    key = m.key("forest_bundle")
+    if key not in RiskModels._fitted:
+        m.model("forest")
+        RiskModels._fitted[key] = m.T.load_bundle(spark, m.bundle_path("forest"))
+    return RiskModels._fitted[key]
 
 
 def run_score_risk(spark: SparkSession, raw_root: str) -> DataFrame:
