@@ -1,7 +1,7 @@
 """Even shards by sampled splitters.
 
-Records are ordered by a key, a size-weighted sample gives quantile boundaries, and the exact
-totals of the ranges between them place every record on one line of bytes that is cut into shards.
+Groups of records are ordered by a key, a size-weighted sample gives quantile boundaries, and the exact
+totals of the ranges between them place every group on one line of bytes that is cut into shards.
 """
 
 from __future__ import annotations
@@ -37,15 +37,19 @@ def weighted_splitters(records: DataFrame, key: Column, weight: Column, n_ranges
     return splitters
 
 
-def _balance(sizes: list[int], n_shards: int) -> tuple[list[int], list[int], list[int]]:
-    """Give each large record, in falling order of size, to the emptiest shard: shard, slot, loads."""
-    heap, shards, slots = [(0, 0, s) for s in range(n_shards)], [], []
-    for size in sizes:
-        load, count, shard = heapq.heappop(heap)
+def _balance(items: list[tuple[int, int]], n_shards: int) -> tuple[list[int], list[int], list[int], list[int]]:
+    """Give each item of (size, rows), in falling order of size, to the emptiest shard.
+
+    Returns the items' shards and first slots, and the shards' loads and rows.
+    """
+    heap, shards, slots = [(0, s, 0) for s in range(n_shards)], [], []
+    for size, rows in items:
+        load, shard, count = heapq.heappop(heap)
         shards.append(shard)
         slots.append(count)
-        heapq.heappush(heap, (load + size, count + 1, shard))
-    return shards, slots, [load for load, _, _ in sorted(heap, key=lambda x: x[2])]
+        heapq.heappush(heap, (load + size, shard, count + rows))
+    by_shard = sorted(heap, key=lambda x: x[1])
+    return shards, slots, [load for load, _, _ in by_shard], [count for _, _, count in by_shard]
 
 
 def _room(loads: list[int], total: int) -> list[float]:
@@ -60,37 +64,43 @@ def _room(loads: list[int], total: int) -> list[float]:
 def assign_shards(records: DataFrame, group: str, size: str, n_shards: int) -> DataFrame:
     """Add ``shard`` (0 to ``n_shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
-    ``group`` names a long, such as a hash of the text: records of a group lie next to each other
-    and share a shard unless a boundary falls into the group. ``size`` names a positive long; the
-    shards' sums of it are nearly equal. Records over 1/50 of a shard (fewer than 50 * ``n_shards``
-    exist) are dealt to the emptiest shard first; the others fill what is left in key order.
+    ``group`` names a long, such as a hash of the text: records of a group share a shard, unless the
+    group is larger than an even shard; then its records are placed one by one. ``size`` names a
+    positive long; the shards' sums of it are nearly equal. Groups over 1/50 of a shard (fewer than
+    50 * ``n_shards`` exist) go to the emptiest shard first; the others fill what is left in key order.
     NULL groups are a group of their own; repeated rows get slots of their own; an empty table
     stays empty. Input columns named ``shard`` or ``slot`` are replaced.
     """
     base = [c for c in records.columns if c.lower() not in ("shard", "slot")]
     low = (1 << 20) - 1
-    spread = F.xxhash64(*[F.col(f"`{c}`") for c in base]).bitwiseAND(F.lit(low))
-    key = F.coalesce(F.col(group), F.lit(0)).bitwiseAND(F.lit(~low)).bitwiseOR(spread)
-    keyed = stored(records.select(F.struct(*[F.col(f"`{c}`") for c in base]).alias("record"), key.alias("key"),
-                                  F.col(size).alias("size")), "shard-keys")
-    rows, total = keyed.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    unit = F.coalesce(F.col(group), F.lit(0)).bitwiseAND(F.lit(~low))
+    # Repeated rows differ in their number alone, which spreads them if their group has to be split.
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in base], F.monotonically_increasing_id()).bitwiseAND(F.lit(low))
+    keyed = stored(records.select(F.struct(*[F.col(f"`{c}`") for c in base]).alias("record"), unit.alias("unit"),
+                                  spread.alias("spread"), F.col(size).alias("size")), "shard-keys")
+    measures = [F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")]
+    units = stored(keyed.groupBy(F.col("unit").alias("key")).agg(*measures), "shard-groups")
+    rows, total = units.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    split = [r["key"] for r in units.where(F.col("size") > total / n_shards).collect()]  # fewer than n_shards
+    single = keyed.withColumn("key", F.when(F.col("unit").isin(split), F.col("unit").bitwiseOR(F.col("spread"))).otherwise(F.col("unit")))
+    items = units.where(~F.col("key").isin(split)).unionByName(
+        single.where(F.col("unit").isin(split)).groupBy("key").agg(*measures))
     large_size = total / (LARGE_SHARE * n_shards)
-    large, small = keyed.where(F.col("size") > large_size), keyed.where(F.col("size") <= large_size)
+    large, small = items.where(F.col("size") > large_size), items.where(F.col("size") <= large_size)
 
-    by_size = Window.orderBy(F.desc("size"), "key", "record")
-    large = large.withColumn("place", F.row_number().over(by_size))
-    sizes = [r["size"] for r in large.select("size", "place").orderBy("place").collect()]
-    shards, slots, loads = _balance(sizes, n_shards)
-    at = lambda xs: F.get(F.array(*[F.lit(x) for x in xs or [0]]), F.col("place") - 1)
-    placed = large.select("record", at(shards).alias("shard"), at(slots).alias("slot"))
+    large = large.withColumn("place", F.row_number().over(Window.orderBy(F.desc("size"), "key")))
+    sizes = [(r["size"], r["rows"]) for r in large.orderBy("place").collect()]
+    shards, slots, loads, taken = _balance(sizes, n_shards)
+    at = lambda xs: F.get(F.array(*[F.lit(x) for x in xs or [0]]).cast("array<bigint>"), F.col("place") - 1)
+    placed = large.select("key", at(shards).alias("shard"), at(slots).alias("first_slot"))
 
     # Bytes and rows count alike, so that no range holds many tiny records.
-    weight = F.col("size") / F.lit(max(total, 1)) + F.lit(1.0 / max(rows, 1))
+    weight = F.col("size") / F.lit(max(total, 1)) + F.col("rows") / F.lit(max(rows, 1))
     n_ranges = max(4 * n_shards, rows // ROWS_PER_RANGE)
     splitters = weighted_splitters(small, F.col("key"), weight, n_ranges, 2.0)
     for _ in range(3):
         ranged = small.withColumn("range", range_of(F.col("key"), splitters))
-        ranges = sorted(ranged.groupBy("range").agg(F.sum("size"), F.count("*"), F.sum(weight)).collect())
+        ranges = sorted(ranged.groupBy("range").agg(F.sum("size"), F.sum("rows"), F.sum(weight)).collect())
         full = [r for r in ranges if r[3] > 6.0 / n_ranges]
         if not full:
             break
@@ -101,7 +111,7 @@ def assign_shards(records: DataFrame, group: str, size: str, n_shards: int) -> D
         splitters = sorted({*splitters, *more})
     else:
         ranged = small.withColumn("range", range_of(F.col("key"), splitters))
-        ranges = sorted(ranged.groupBy("range").agg(F.sum("size"), F.count("*")).collect())
+        ranges = sorted(ranged.groupBy("range").agg(F.sum("size"), F.sum("rows")).collect())
 
     bytes_before, rows_before = [0] * (len(splitters) + 2), [0] * (len(splitters) + 2)
     sums = {r[0]: (r[1], r[2]) for r in ranges}
@@ -109,12 +119,11 @@ def assign_shards(records: DataFrame, group: str, size: str, n_shards: int) -> D
         bytes_before[k + 1] = bytes_before[k] + sums.get(k, (0, 0))[0]
         rows_before[k + 1] = rows_before[k] + sums.get(k, (0, 0))[1]
     start = lambda xs: F.get(F.array(*[F.lit(x) for x in xs]).cast("array<bigint>"), F.col("range"))
-    line = Window.partitionBy("range").orderBy("key", "record")
+    line = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     on_line = ranged.select(
-        "record",
-        (start(bytes_before) + F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0))
-         - (F.col("size") / 2).cast("long")).alias("position"),
-        (start(rows_before) + F.row_number().over(line) - 1).alias("row"),
+        "key",
+        (start(bytes_before) + F.sum("size").over(line) - (F.col("size") / 2).cast("long")).alias("position"),
+        (start(rows_before) + F.sum("rows").over(line) - F.col("rows")).alias("row"),
     )
     cuts, seen = [], 0.0
     for room in _room(loads, bytes_before[-1])[:-1]:
@@ -122,8 +131,9 @@ def assign_shards(records: DataFrame, group: str, size: str, n_shards: int) -> D
         cuts.append(int(seen) + 1)
     on_line = on_line.withColumn("shard", range_of(F.col("position"), cuts))
     first = {r[0]: r[1] for r in on_line.groupBy("shard").agg(F.min("row")).collect()}
-    taken = [shards.count(s) for s in range(n_shards)]
     shift = F.array(*[F.lit(taken[s] - first.get(s, 0)) for s in range(n_shards)]).cast("array<bigint>")
-    filled = on_line.select("record", "shard", (F.col("row") + F.get(shift, F.col("shard"))).alias("slot"))
-    return placed.select("record", "shard", F.col("slot").cast("long").alias("slot")).unionByName(filled).select(
-        "record.*", F.col("shard").cast("int").alias("shard"), "slot")
+    filled = on_line.select("key", F.col("shard").cast("long").alias("shard"), (F.col("row") + F.get(shift, F.col("shard"))).alias("first_slot"))
+    # A group's records are numbered in one task; a group that is not split is no larger than a shard.
+    number = F.row_number().over(Window.partitionBy("key").orderBy("spread", "record"))
+    return single.join(placed.unionByName(filled), "key").select(
+        "record.*", F.col("shard").cast("int").alias("shard"), (F.col("first_slot") + number - 1).alias("slot"))

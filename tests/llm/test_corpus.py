@@ -168,6 +168,20 @@ def test_shards_are_even_and_gapless(spark, docs):
     assert max(light) - min(light) <= 40
 
 
+@pytest.mark.parametrize("groups", [60, 20_000])
+def test_only_groups_larger_than_a_shard_are_split(spark, groups):
+    """Copies of equal size, one group with a third of all rows, and many of a few rows, on a small and a large table."""
+    rows = spark.range(groups * 3).selectExpr("IF(id % 3 = 0, -1, id DIV 7) AS text", "100L + id % 11 AS size", "id")
+    made = rows.withColumn("hash", F.xxhash64("text"))
+    out = sharding.assign_shards(made, "hash", "size", 8)
+    shards = out.groupBy("shard").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"), F.count_distinct("slot").alias("slots"), F.max("slot").alias("last")).collect()
+    assert sum(r["rows"] for r in shards) == 3 * groups and all(r["rows"] == r["slots"] == r["last"] + 1 for r in shards)
+    sizes = [r["bytes"] for r in shards]
+    assert len(sizes) == 8 and max(sizes) - min(sizes) <= 0.05 * sum(sizes) / 8 + 110
+    spread = {r["text"]: r["n"] for r in out.groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1").collect()}
+    assert set(spread) == {-1}
+
+
 def test_quality_measures_and_cascade(docs, texts):
     taken = {r["doc_id"]: r for r in docs.select("doc_id", *[c.alias(n) for n, c in quality_rules.measures(F.col("text")).items()]).collect()}
     for i, t in texts.items():
