@@ -29,7 +29,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def signature(text: str) -> np.ndarray:
     """One unsigned 32-bit number for each bin; 0 marks a bin without k-mers.
 
-    Texts shorter than ``K`` characters are a single k-mer; the empty text has only empty bins.
+    Texts shorter than ``K`` characters use k-mers of the largest power of two that fits; the empty text has only empty bins.
     """
     out = np.zeros(BINS, np.uint32)
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
