@@ -7,6 +7,8 @@ table, so the lineage of each relation starts at its own storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsight.plans import dimensions as dims
@@ -25,6 +27,7 @@ FACT_ORDER = [
     "daily_curtailment", "daily_risk",
 ]
 RELATIONS = STAGING_ORDER + DIMENSION_ORDER + FACT_ORDER
+BUILDS_AT_ONCE = 4
 
 
 class GridMarts:
@@ -148,9 +151,17 @@ class GridMarts:
             self.reuse = False
             self._built.clear()
             self._signature = None
-        counts = []
-        for name in RELATIONS:
-            counts.append((name, self.relation(name).count()))
+        self.input_signature()
+        for name in STAGING_ORDER:
+            self.staged(name)
+
+        def count(name: str) -> tuple[str, int]:
+            return name, self.relation(name).count()
+
+        # Only the risk fact reads other facts; the rest are built side by side, so that small ones fill idle cores.
+        with ThreadPoolExecutor(max_workers=BUILDS_AT_ONCE) as pool:
+            counts = list(pool.map(count, RELATIONS[:-1]))
+        counts.append(count(RELATIONS[-1]))
         return self.spark.createDataFrame(counts, "relation string, row_count bigint")
 
 
