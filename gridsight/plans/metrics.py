@@ -7,20 +7,22 @@ small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridsight.functions.columns import RISK_CLASSES, decode_label, encode_label
 
 
-def model_agreement(pairs: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
-    """Accuracy and quadratic weighted kappa.
+def model_agreement(pairs: DataFrame, y: str = "y", p: str = "p", by: Sequence[str] = ()) -> DataFrame:
+    """Accuracy and quadratic weighted kappa, for each value of the columns ``by`` if given.
 
     qwk = 1 - sum (y - p)^2 / (sum y^2 + sum p^2 - 2 (sum y)(sum p) / n), NULL
     when the denominator is 0.
     """
     yc, pc = F.col(y).cast("double"), F.col(p).cast("double")
-    sums = pairs.agg(
+    sums = pairs.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((yc == pc).cast("double")).alias("accuracy"),
         F.sum((yc - pc) * (yc - pc)).alias("_num"),
@@ -31,7 +33,7 @@ def model_agreement(pairs: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
     )
     denom = F.col("_yy") + F.col("_pp") - F.lit(2.0) * F.col("_y") * F.col("_p") / F.col("n")
     qwk = F.when(denom != 0, F.lit(1.0) - F.col("_num") / denom)
-    return sums.select("n", "accuracy", qwk.alias("qwk"))
+    return sums.select(*by, "n", "accuracy", qwk.alias("qwk"))
 
 
 def confusion_counts(pairs: DataFrame, y: str = "y", p: str = "p") -> DataFrame:

@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsight.functions.columns import RISK_CLASSES
+from gridsight.plans.explain import forest_nodes
 from gridsight.plans.features import FEATURES
 from gridsight.plans.metrics import model_agreement
 from gridsight.plans.softmax import SoftmaxModel, fit_softmax
+from gridsight.plans.subforests import predict_smaller
 from gridsight.plans.validation import balanced_weights, with_weights
 
 # Forest settings: trees, depth, rows per leaf, features per split.
@@ -257,25 +259,35 @@ def tune_forest(
 ) -> tuple[DataFrame, dict]:
     """Grid search over forest settings on temporal folds.
 
-    Settings that are the same in effect (``sqrt`` and ``log2`` both give 5 of
-    34 features) are fitted once. ``parallelism`` settings (default: one for each core) are fitted at a time
-    on folds cached once. Returns the ranked table and the best setting.
+    For each fold and each pair of leaf size and features per split (``sqrt`` and ``log2`` both give 5 of
+    34 features), one forest of the greatest depth and most trees is fitted. The grid's other depths and
+    sizes are scored as parts of it, so their trees stem from the same draws. ``parallelism`` forests
+    (default: one for each core) are fitted at a time on folds cached once. Returns the ranked table and
+    the best setting.
     """
     fold_sets = cache_folds(spark, training, folds, GRID_PARTITIONS)
     settings = grid_settings(grid)
+    depths, sizes = grid["max_depth"], grid["n_estimators"]
 
-    def shape(s: dict):
-        return (s["n_estimators"], s["max_depth"], s["min_samples_leaf"],
-                features_per_split(s["max_features"], len(FEATURES)))
+    def family(s: dict) -> tuple[int, str]:
+        return s["min_samples_leaf"], features_per_split(s["max_features"], len(FEATURES))
 
-    distinct = {shape(s): s for s in reversed(settings)}
+    def evaluate(fit: tuple[tuple[int, str], int]) -> dict[tuple[int, int], tuple[float | None, float | None]]:
+        (leaf, features), fold = fit
+        train, test = fold_sets[fold]
+        largest = {"n_estimators": max(sizes), "max_depth": max(depths), "min_samples_leaf": leaf, "max_features": features}
+        nodes = forest_nodes(spark, forest(largest).fit(train)).toPandas()
+        scores = model_agreement(predict_smaller(nodes, test, depths, sizes), by=("max_depth", "n_estimators"))
+        return {(r["max_depth"], r["n_estimators"]): (r["qwk"], r["accuracy"]) for r in scores.collect()}
+
+    fits = [(f, fold) for f in dict.fromkeys(map(family, settings)) for fold in fold_sets]
     with ThreadPoolExecutor(max_workers=parallelism or spark.sparkContext.defaultParallelism) as pool:
-        results = dict(zip(distinct, pool.map(lambda s: evaluate_forest(s, fold_sets), distinct.values())))
+        results = dict(zip(fits, pool.map(evaluate, fits)))
     table = []
     for order, s in enumerate(settings):
-        rows = results[shape(s)]
-        mq, sq = _mean_std([r[3] for r in rows])
-        ma, sa = _mean_std([r[4] for r in rows])
+        scores = [results[family(s), fold].get((s["max_depth"], s["n_estimators"]), (None, None)) for fold in fold_sets]
+        mq, sq = _mean_std([q for q, _ in scores])
+        ma, sa = _mean_std([a for _, a in scores])
         table.append((s, mq, sq, ma, sa, order))
     ranked = sorted(table, key=lambda t: (-(t[1] if t[1] is not None else float("-inf")), t[5]))
     out = [
