@@ -2,6 +2,8 @@
 
 The new words of a batch lie in one array of symbols. Each round looks up every neighbouring pair in
 the sorted pair keys of the merge table and merges, in every word at once, its lowest-ranked pair.
+Few rounds finish all common words. What is left of very long ones goes on with the places of its pairs
+kept by rank, so that a round costs only what it merges.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}
 NOT_SPACE = regex.compile(r"[\x1c-\x1f]")
 SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 CACHED_WORDS = 400_000
+SHARED_ROUNDS = 16
 
 
 def vocabulary(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -77,6 +81,12 @@ class WordBpe:
         self.words = _Words()
         self.flat, self.starts, self.sizes = (np.zeros(0, np.int64) for _ in range(3))
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge rank of each pair of symbols, or the number of ranks for pairs that never merge."""
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.ranks[at], len(self.keys))
+
     def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of many pieces (none empty) in one array, and how many each piece has."""
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -86,10 +96,10 @@ class WordBpe:
         symbols[ends] = self.last[codes[ends]]
         done, done_word = [], []
         none = len(self.ranks)
-        while len(symbols):
-            key = symbols[:-1] << 32 | symbols[1:]
-            at = np.minimum(np.searchsorted(self.keys, key), none - 1)
-            rank = np.where((self.keys[at] == key) & (word[:-1] == word[1:]), self.ranks[at], none)
+        for _ in range(SHARED_ROUNDS):
+            if not len(symbols):
+                break
+            rank = np.where(word[:-1] == word[1:], self._ranks(symbols[:-1], symbols[1:]), none)
             rank = np.append(rank, none)
             first = np.flatnonzero(np.diff(word, prepend=-1))
             lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(word)))
@@ -104,11 +114,56 @@ class WordBpe:
             symbols = np.where(chosen, self.results[np.where(chosen, rank, 0)], symbols)
             keep = ~over & ~np.concatenate(([False], chosen[:-1]))
             symbols, word = symbols[keep], word[keep]
+        if len(symbols):
+            symbols, word = self._merge_long(symbols, word)
+            done.append(symbols)
+            done_word.append(word)
         word = np.concatenate(done_word) if done_word else np.zeros(0, np.int64)
         order = np.argsort(word, kind="stable")
         flat = np.concatenate(done)[order] if done else np.zeros(0, np.int64)
         return flat, np.bincount(word, minlength=len(pieces))
 
+    def _merge_long(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge what is left of long words, one rank at a time in all of them."""
+        none, first = len(self.ranks), np.flatnonzero(np.diff(word, prepend=-1))
+        # A mark that merges with nothing stands around each word.
+        symbols = np.append(np.insert(symbols, first, -1), -1)
+        word = np.append(np.insert(word, first, -1), -1)
+        before, after = np.arange(len(symbols)) - 1, np.arange(len(symbols)) + 1
+        rank = np.append(self._ranks(symbols[:-1], symbols[1:]), none)
+        places: dict[int, list[np.ndarray]] = {}
+        agenda: list[int] = []
+
+        def note(at: np.ndarray) -> None:
+            at = at[rank[at] < none]
+            at = at[np.argsort(rank[at], kind="stable")]
+            ranks = rank[at]
+            cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+            for r, a, b in zip(ranks[cuts].tolist(), cuts, [*cuts[1:], len(at)]):
+                if r not in places:
+                    places[r] = []
+                    heappush(agenda, r)
+                places[r].append(at[a:b])
+
+        note(np.arange(len(symbols)))
+        while agenda:
+            lowest = heappop(agenda)
+            left = np.unique(np.concatenate(places.pop(lowest)))
+            left = left[rank[left] == lowest]
+            # Of overlapping pairs, each second one from the left is merged.
+            at = np.arange(len(left))
+            apart = np.append(True, after[left[:-1]] != left[1:])[: len(left)]
+            left = left[(at - np.maximum.accumulate(np.where(apart, at, 0))) % 2 == 0]
+            right = after[left]
+            symbols[left], symbols[right], rank[right] = self.results[lowest], -1, none
+            after[left] = after[right]
+            before[after[left]] = left
+            changed = np.concatenate((before[left], left))
+            rank[changed] = self._ranks(symbols[changed], symbols[after[changed]])
+            note(changed)
+        kept = symbols >= 0
+        return symbols[kept], word[kept]
+
     def _learn(self) -> None:
         """Encode the words that were asked for since the last call."""
         pieces: list[bytes] = []
