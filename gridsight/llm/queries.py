@@ -80,7 +80,7 @@ def toxicity_chain(spark: SparkSession, folder: str) -> toxicity.ToxicityChain:
     labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     drawn = toxicity.draw_labels(labels, categories)
     labelled = read_table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    return toxicity.fit_chain(labelled, "text", categories)
+    return toxicity.fit_drawn(labelled, "text", categories)
 
 
 def run_score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +38,12 @@ def word_features(word: str) -> list[int]:
     return ids + [FEATURES] * (1 + len(STEMS) - len(ids))
 
 
-def _fit(terms: np.ndarray, owner: np.ndarray, new: np.ndarray, extra: np.ndarray, label: np.ndarray, l2: float = 2e-4) -> np.ndarray:
+def _fit(terms: np.ndarray, owner: np.ndarray, new: np.ndarray, extra: np.ndarray, label: np.ndarray,
+         weight: np.ndarray, l2: float = 2e-4) -> np.ndarray:
     """Weights of a logistic model: hashed terms (one always 0), extra inputs, and the intercept last.
 
     ``terms`` holds the features of all rows, ``owner`` the row of each in rising order, and ``new``
-    whether its row has it for the first time. A term counts by the log
+    whether its row has it for the first time; ``weight`` is the number of rows that each row stands for. A term counts by the log
     ratio of its frequency in the two classes, and only if that ratio is clearly not chance, so
     that rare words don't explain single texts. Full-batch steps repeat exactly on every run.
     """
@@ -61,11 +64,11 @@ def _fit(terms: np.ndarray, owner: np.ndarray, new: np.ndarray, extra: np.ndarra
     scale, k = ratio[names], len(names)
     weights = np.zeros(k + more + 1)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
-    dense = np.hstack((extra, np.ones((n, 1))))
+    dense, per_row = np.hstack((extra, np.ones((n, 1)))), weight / weight.sum()
     for step in range(1, STEPS + 1):
         margin = dense @ weights[k:]
         margin[rows] += np.add.reduceat((weights[:k] * scale)[column], row_starts)
-        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - label) / n
+        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - label) * per_row
         slope = np.concatenate((np.add.reduceat(error[by_column], column_starts) * scale, error @ dense)) + l2 * weights
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
@@ -97,7 +100,7 @@ def _terms(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return terms, owner, new
 
 
-def fit_models(texts: list[str | None], folds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def fit_models(texts: list[str | None], folds: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """A row of weights for each column of ``labels``, in order.
 
     Later models learn from out-of-fold probabilities of the earlier categories: those come from
@@ -107,7 +110,7 @@ def fit_models(texts: list[str | None], folds: np.ndarray, labels: np.ndarray) -
     seen = np.zeros((len(texts), 0))
     models = []
     for k, label in enumerate(labels.T):
-        models.append(_fit(terms, owner, new, seen, label))
+        models.append(_fit(terms, owner, new, seen, label, weight))
         if k == labels.shape[1] - 1:
             break
         held_out = np.zeros(len(texts))
@@ -115,7 +118,7 @@ def fit_models(texts: list[str | None], folds: np.ndarray, labels: np.ndarray) -
             inside = folds != fold
             number = np.cumsum(inside) - 1
             part = inside[owner]
-            weights = _fit(terms[part], number[owner[part]], new[part], seen[inside], label[inside])
+            weights = _fit(terms[part], number[owner[part]], new[part], seen[inside], label[inside], weight[inside])
             sums = np.bincount(owner, weights[terms], len(texts))
             held_out[~inside] = _predict(weights, sums, seen)[~inside]
         seen = np.hstack((seen, held_out[:, None]))
@@ -180,29 +183,46 @@ class ToxicityChain:
 
 
 def draw_labels(labels: DataFrame, categories: list[str], max_rows: int = MAX_LABELLED) -> DataFrame:
-    """About ``max_rows`` of the rows whose labels are all known, drawn from the whole table."""
+    """About ``max_rows`` of the rows whose labels are all known, drawn for each combination of labels.
+
+    Rare combinations keep all their rows and the others share what is left, so that a rare category is
+    never missed. ``_weight`` is the number of known rows that a drawn row stands for.
+    """
     known = labels.dropna(subset=categories)
-    return known.sample(min(1.0, max_rows / max(known.count(), 1)), seed=3)
+    sizes = known.groupBy(*categories).count().collect()  # at most two to the number of categories
+    free, weight = max_rows, F.lit(1.0)
+    for rest, group in enumerate(sorted(sizes, key=lambda r: (r["count"], r)), -len(sizes)):
+        kept = min(group["count"], free / -rest)
+        free -= kept
+        weight = F.when(reduce(and_, (F.col(c) == group[c] for c in categories)), group["count"] / kept).otherwise(weight)
+    return known.withColumn("_weight", weight).where(F.rand(3) * F.col("_weight") < 1)
 
 
 def fit_chain(labelled: DataFrame, text: str, categories: list[str], max_rows: int = MAX_LABELLED) -> ToxicityChain:
     """Fit the chain on labelled texts (0 or 1 in each category's column; rows with a NULL label are left out).
 
-    At most about ``max_rows`` labelled rows are used, drawn from all of them; they are small enough
-    for one task, which fits the models. Without labelled rows every probability is one half.
+    At most about ``max_rows`` labelled rows are used, drawn for each combination of labels.
+    """
+    return fit_drawn(draw_labels(labelled, categories, max_rows), text, categories)
+
+
+def fit_drawn(drawn: DataFrame, text: str, categories: list[str]) -> ToxicityChain:
+    """Fit the chain on all rows of ``draw_labels``, joined with their texts.
+
+    They are small enough for one task, which fits the models. Without rows every probability is one half.
     """
     fold = F.pmod(F.xxhash64(text, F.lit(5)), F.lit(FOLDS)).cast("int")
-    drawn = draw_labels(labelled, categories, max_rows).select(
-        F.lit(0).alias("all"), F.col(text).alias("text"), fold.alias("fold"),
+    rows = drawn.select(
+        F.lit(0).alias("all"), F.col(text).alias("text"), fold.alias("fold"), "_weight",
         F.array(*[F.col(c).cast("double") for c in categories]).alias("labels"))
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by([("text", "ascending"), ("fold", "ascending")])
         labels = np.array(table["labels"].to_pylist())
-        weights = fit_models(table["text"].to_pylist(), table["fold"].to_numpy(), labels)
+        weights = fit_models(table["text"].to_pylist(), table["fold"].to_numpy(), labels, table["_weight"].to_numpy())
         return pa.table({"weights": pa.array([weights.tobytes()], pa.binary())})
 
-    row = drawn.groupBy("all").applyInArrow(fit, "weights binary").first()
+    row = rows.groupBy("all").applyInArrow(fit, "weights binary").first()
     width = FEATURES + 1 + len(categories)
     weights = np.frombuffer(row["weights"], np.float32) if row else np.zeros(width * len(categories), np.float32)
     return ToxicityChain(categories, weights.reshape(len(categories), width))
