@@ -130,6 +130,17 @@ def test_encoding_matches_the_tokenizers_library(docs, texts, spec):
         assert row["decoded"] == known.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "acgt", "abcdefghijklmnopqrstuvwxyz", "éßñ漢字"])
+def test_long_runs_of_letters_match_the_tokenizers_library(spec, letters):
+    """Made-up words of up to 20,000 letters, which take more than the shared rounds."""
+    tokenizers = pytest.importorskip("tokenizers")
+    known = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    draw = np.random.default_rng(9)
+    texts = [" ".join("".join(draw.choice(list(letters), n)) for n in sizes) for sizes in ([20_000, 1, 300], [17, 18, 40], [999])]
+    ids, counts = bpe.loaded(spec).encode(texts)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [known.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_keeps_every_id_once(docs, texts, spec):
     pieces = defaultdict(list)
     rows = packing.pack_documents(docs, "text", spec, 2).collect()
@@ -204,6 +215,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert right >= 98
 
 
+def test_rare_toxic_labels_are_learnt(spark):
+    """One text in 100 is toxic, by insults made up for this test; a sixth of all labels is used."""
+    made = spark.createDataFrame([(sentence(1000 + i, 30) + (" vile rotten" if i % 100 == 0 else ""), int(i % 3 == 0), int(i % 100 == 0))
+                                  for i in range(6000)], "text string, short int, toxic int")
+    drawn = toxicity.draw_labels(made, ["short", "toxic"], 1000)
+    groups = {(r["short"], r["toxic"]): (r["n"], r["all"]) for r in drawn.groupBy("short", "toxic").agg(
+        F.count("*").alias("n"), F.sum("_weight").alias("all")).collect()}
+    assert groups[0, 1] == (40, 40) and groups[1, 1] == (20, 20) and 850 < sum(n for n, _ in groups.values()) < 1150
+    assert abs(sum(w for _, w in groups.values()) - 6000) < 600
+    chain = toxicity.fit_chain(made, "text", ["short", "toxic"], max_rows=1000)
+    new = spark.createDataFrame([(sentence(9000 + i, 30) + (" vile rotten" if i % 2 else ""), i % 2) for i in range(100)], "text string, toxic int")
+    assert chain.score(new, "text").where("(p_toxic > 0.5) = (toxic = 1)").count() >= 98
+
+
 def test_url_rules_and_trees(spark):
     rules = [url_filter.UrlRule("allow", "com/"), url_filter.UrlRule("block", "bad.com/x/")]
     urls = ["http://A.com/x/1?q=1", "https://www.bad.com/x/y#z", "http://notbad.com/x/", "bad.com/x/", None, "", "http://bad.com", "x://b.org/p?a=1"]
