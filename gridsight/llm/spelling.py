@@ -4,6 +4,9 @@ The shorter word of a pair, cut in two, contributes its two disjoint chunks; the
 lie where such a chunk can lie. A single edit leaves one chunk whole and moves it by one place at most, so
 pairs meet by an equality join on chunk and place, and an edit distance verifies them. The rest of the
 word, which holds the edit, still agrees in its first or its last letter; this splits common chunks.
+
+Stored words take far less room than the rows made of them, so their files look small enough to be sent
+whole to every task. All joins here ask for a merge instead, which spreads both sides over the tasks.
 """
 
 from __future__ import annotations
@@ -55,7 +58,7 @@ def near_words(words: DataFrame) -> DataFrame:
                            F.inline(_chunks(F.col("word"), length, F.lit(0))))
     grams = shifts.select(F.col("word").alias("long"), "shift", length.alias("length"),
                           F.inline(_chunks(F.col("word"), length - F.col("shift"), F.col("shift"))))
-    met = chunks.join(grams, ["length", "shift", "part", "chunk", "end", "letter"])
+    met = chunks.join(grams.hint("merge"), ["length", "shift", "part", "chunk", "end", "letter"])
     # Words of equal length meet in both roles; one order is enough.
     near = met.where("(shift = 1 OR short < long) AND levenshtein(short, long, 1) = 1").select("short", "long").distinct()
     return near.select(F.inline(F.array(
@@ -70,20 +73,21 @@ def group_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
     near words. Forms followed to the last give ``root``, the word itself if it has no form.
     """
     counted = stored(words.select("word", "n"), "words")
-    near = near_words(counted.select("word")).join(counted.select(F.col("word").alias("b"), F.col("n").alias("b_n")), "b")
+    counts = counted.select(F.col("word").alias("b"), F.col("n").alias("b_n"))
+    near = near_words(counted.select("word")).join(counts.hint("merge"), "b")
     best = near.groupBy(F.col("a").alias("word")).agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("b_n")).alias("rank"), "b")).alias("best"))
     is_form = -F.col("best.rank") >= ratio * F.col("n")
-    forms = stored(counted.join(best, "word", "left").select(
+    forms = stored(counted.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"), F.when(is_form, F.col("best.b")).alias("form"),
         F.when(is_form, -F.col("best.rank")).alias("form_n")), "forms")
     # Each round doubles the steps that a root has followed. Counts double with each step, so rounds are few.
     roots = forms.where("form IS NOT NULL").select("word", F.col("form").alias("root"))
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = stored(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
+        moved = stored(roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
         roots = moved.select("word", "root")
         if moved.where("next IS NOT NULL").isEmpty():
             break
-    return forms.join(roots, "word", "left").select(
+    return forms.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridsight.llm import fill_in_middle, piece_bpe, queries, spelling
 from gridsight.llm.boundaries import ArrayContainer, BitmapContainer, BoundarySet, RunContainer, line_boundaries
+from gridsight.llm.frames import stored
 
 TEXTS = [None, "", " ", "\n", "\n\n\n", "one line", "a\nb\nc", "a\r\nb\n", "é𝒳\n<\n日本\nx", "a\n<S>\nb", "  two   blanks▁▁ ", "\t\x00\x1f<0x41></s>",
          "naïve coöperation " * 9, "line\n" * 70_000, "x" * 30_000, "same\ntext\n", "same\ntext\n"]
@@ -138,3 +139,10 @@ def test_jobs_cover_every_document(spark, data_dir):
     counts = {w: n for w, n in words.items() if len(w) >= 5 and n >= 3}
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert grouped(spelling.group_variants(spelling.common_words(spelling.letter_runs(docs, "text")))) == expected_groups(counts)
+
+
+def test_stored_words_are_not_broadcast(spark):
+    """The file of stored words is small, the rows made of them are many times larger."""
+    words = stored(spark.range(200).select(F.concat(F.lit("word"), F.col("id").cast("string")).alias("word"), F.lit(1).alias("n")), "words")
+    for df in (spelling.near_words(words.select("word")), spelling.group_variants(words)):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
