@@ -120,3 +120,17 @@ def test_small_column_helpers(spark):
     assert {tuple(r) for r in shares(df, "n").collect()} == {(1, 1, 0.5), (7, 1, 0.5)}
     audited = with_audit(df, "2024-05-01 00:00:00").first()
     assert audited["data_criacao"] == audited["data_atualizacao"] == dt.datetime(2024, 5, 1)
+
+
+def test_pooled_weather_reads_the_feed_once(spark, tmp_path):
+    hours = [("S", "PR", name, f"2024/{month}/{d}", "0900 UTC", 1.0, 20.0, None, 2.0)
+             for name in ("A", None) for month, d in ((1, 30), (2, 2))]
+    columns = ("regiao string, uf string, estacao string, data string, hora_utc string, precipitacao_total double, "
+               "temp_ar_bulbo_seco double, umidade_relativa double, vento_velocidade double")
+    spark.createDataFrame(hours, columns).write.parquet(f"{tmp_path}/weather")
+    pooled = features.pooled_weather(spark.read.parquet(f"{tmp_path}/weather"))
+    rows = sorted(map(tuple, pooled.collect()))
+    assert [r[:3] for r in rows] == [(dt.date(2024, 1, 30), 2, 20), (dt.date(2024, 1, 31), 0, None),
+                                     (dt.date(2024, 2, 1), 0, None), (dt.date(2024, 2, 2), 2, 20)]
+    final_plan = pooled._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan parquet") == 1
