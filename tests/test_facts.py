@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gridsight.plans import dimensions as dims
 from gridsight.plans import facts
-from gridsight.plans.staging import stage_curtailment
-from gridsight.sources.schemas import ENERGY_BALANCE, PLANT_AVAILABILITY, SOLAR_CURTAILMENT, THERMAL_DISPATCH
+from gridsight.plans.staging import stage_capacity, stage_curtailment
+from gridsight.sources.schemas import CAPACITY_FACTOR, ENERGY_BALANCE, PLANT_AVAILABILITY, SOLAR_CURTAILMENT, THERMAL_DISPATCH
 from gridsight.plans.staging import stage_thermal
 
 AS_OF = "2026-01-01 00:00:00"
@@ -139,3 +139,10 @@ def test_calendar(spark):
     assert (r["nome_mes"], r["estacao_ano"], r["periodo_hidrologico"], r["quinzena"], r["ano_mes"]) == (
         "Aug", "Inverno", "Seca", 2, "2025-08")
     assert cal.agg(F.max("data_completa")).first()[0] == dt.date(2029, 12, 31)
+
+
+def test_capacity_filter_does_not_parse_numbers(spark):
+    """A filter on parsed readings would parse each of them a second time."""
+    raw = spark.createDataFrame([(None,) * len(CAPACITY_FACTOR)], CAPACITY_FACTOR)
+    plan = facts.daily_capacity(stage_capacity(raw))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
