@@ -4,10 +4,28 @@ import datetime as dt
 from threading import Barrier
 
 from gridsight.plans import training
+from gridsight.plans.marts import GridMarts
+from gridsight.sources.warehouse import Warehouse
 
 WAIT = 60
 
 
+def test_facts_are_built_side_by_side(spark, tmp_path, monkeypatch):
+    both = Barrier(2, timeout=WAIT)
+    started = []
+
+    def relation(self, name):
+        started.append(name)
+        both.wait()
+        return name
+
+    monkeypatch.setattr(GridMarts, "input_signature", tuple)
+    monkeypatch.setattr(GridMarts, "relation", relation)
+    marts = GridMarts(spark, str(tmp_path), Warehouse(spark, str(tmp_path)))
+    assert marts.relations(["daily_balance", "daily_weather"]) == ["daily_balance", "daily_weather"]
+    assert sorted(started) == ["daily_balance", "daily_weather"]
+
+
 def test_folds_are_fitted_side_by_side(spark):
     day = dt.date(2024, 1, 1)
     rows = [(i, day + dt.timedelta(i), i % 3, [float(i % 3)]) for i in range(30)]
