@@ -1,8 +1,9 @@
 """Steps that do not need each other run at the same time."""
 
 import datetime as dt
-from threading import Barrier
+from threading import Barrier, Event
 
+from gridsight import jobs
 from gridsight.plans import training
 from gridsight.plans.marts import GridMarts
 from gridsight.sources.warehouse import Warehouse
@@ -40,3 +41,29 @@ def test_folds_are_fitted_side_by_side(spark):
 
     out = training.backtest(days, folds, fit).collect()
     assert sorted((r["fold"], r["time_index"]) for r in out) == [(0, i) for i in range(15, 21)] + [(1, i) for i in range(21, 27)]
+
+
+def test_grid_search_runs_beside_the_boosted_trees(spark, data_dir, monkeypatch):
+    small = {"n_estimators": 3, "max_depth": 2, "min_samples_leaf": 5, "max_features": "sqrt"}
+    grid = {"max_depth": [2], "max_features": ["sqrt"], "min_samples_leaf": [5], "n_estimators": [2, 3]}
+    forest, boosted, validate, tune = (
+        training.fit_forest, training.fit_boosted, training.cross_validate_forest, training.tune_forest)
+    tuning, seen = Event(), []
+
+    def fit_boosted(train):
+        seen.append(tuning.wait(WAIT))
+        return boosted(train, {**training.BOOSTED_PARAMS, "rounds": 2})
+
+    def tune_forest(*args, **options):
+        tuning.set()
+        return tune(*args, grid=grid, **options)
+
+    monkeypatch.setattr(jobs.RiskModels, "_fitted", {})
+    monkeypatch.setattr(training, "fit_forest", lambda train, params=None: forest(train, small))
+    monkeypatch.setattr(training, "fit_boosted", fit_boosted)
+    monkeypatch.setattr(training, "cross_validate_forest", lambda *args: validate(*args, small))
+    monkeypatch.setattr(training, "tune_forest", tune_forest)
+    rows = jobs.run_train_risk_models(spark, f"{data_dir}/sf0.001").collect()
+    assert seen == [True]
+    assert {r["model"] for r in rows} == {"RandomForest", "Boosted", "Logistic", "RandomForestTuned"}
+    assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4] and len({r["test_rows"] for r in rows}) == 1
