@@ -48,9 +48,14 @@ def test_grid_search_runs_beside_the_boosted_trees(spark, data_dir, monkeypatch)
     grid = {"max_depth": [2], "max_features": ["sqrt"], "min_samples_leaf": [5], "n_estimators": [2, 3]}
     forest, boosted, validate, tune = (
         training.fit_forest, training.fit_boosted, training.cross_validate_forest, training.tune_forest)
-    tuning, seen = Event(), []
+    boosting, tuning, early, seen = Event(), Event(), [], []
+
+    def cross_validate_forest(*args):
+        early.append(boosting.wait(WAIT))
+        return validate(*args, small)
 
     def fit_boosted(train):
+        boosting.set()
         seen.append(tuning.wait(WAIT))
         return boosted(train, {**training.BOOSTED_PARAMS, "rounds": 2})
 
@@ -61,9 +66,10 @@ def test_grid_search_runs_beside_the_boosted_trees(spark, data_dir, monkeypatch)
     monkeypatch.setattr(jobs.RiskModels, "_fitted", {})
     monkeypatch.setattr(training, "fit_forest", lambda train, params=None: forest(train, small))
     monkeypatch.setattr(training, "fit_boosted", fit_boosted)
-    monkeypatch.setattr(training, "cross_validate_forest", lambda *args: validate(*args, small))
+    monkeypatch.setattr(training, "cross_validate_forest", cross_validate_forest)
     monkeypatch.setattr(training, "tune_forest", tune_forest)
     rows = jobs.run_train_risk_models(spark, f"{data_dir}/sf0.001").collect()
+    assert early == [True]
     assert seen == [True]
     assert {r["model"] for r in rows} == {"RandomForest", "Boosted", "Logistic", "RandomForestTuned"}
     assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4] and len({r["test_rows"] for r in rows}) == 1
