@@ -1,6 +1,7 @@
 """Fitting, storing and scoring the risk models on a small separable set."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -58,6 +59,15 @@ def test_boosted_probabilities_sum_to_one(train):
     assert np.mean([r["prediction"] == r["label"] for r in rows]) > 0.9
 
 
+def test_boosting_leaves_the_plan_of_its_rows_behind(train, monkeypatch, capsys):
+    fitted = []
+    monkeypatch.setattr(training, "boosted", lambda params, seed: SimpleNamespace(fit=fitted.append))
+    training.fit_boosted(train)
+    fitted[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert fitted[0].count() == train.count()
+
+
 def test_logistic_fit_reaches_the_minimum(train, points):
     """At the minimum, the gradient of the weighted loss plus half the squared norm is zero."""
     model = training.fit_logistic(train)
